@@ -13,8 +13,14 @@ from ..operators import panel as P
 from ..operators import quality as Q
 from ..operators import ranking as R
 from ..operators import trends as T
+from ..operators import external as X
+from ..operators import recommendations as RC
+from ..operators import registry as RG
+from ..operators import text as TX
+from ..functions.columns import prefix_for
+from ..sources import archives as A
 from ..settings import SNAPSHOT_YEAR
-from ..sources.tables import read_panel
+from ..sources.tables import read_panel, read_table
 
 
 def prepare_panel_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +87,113 @@ def top_bottom(spark: SparkSession, folder: str, year: int = SNAPSHOT_YEAR) -> D
 
 def compute_trends(spark: SparkSession, folder: str) -> DataFrame:
     return T.compute_trends(read_panel(spark, folder))
+
+
+# ---------------------------------------------------------------- external tables
+
+def _enrich_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean panel carrying the columns enrichment joins and reports on."""
+    from ..functions.columns import normalize_county
+    df = P.clean_panel(read_panel(spark, folder), ["state", "county"])
+    return df.withColumn("county_name_norm", normalize_county("county"))
+
+
+def external_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    return X.external_key_index(spark, folder)
+
+
+def external_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return X.housing_dedup(read_table(spark, folder, "ext_housing"))
+
+
+HOUSING_DATASET = "Housing Cost Burden by Area"
+LABOR_DATASET = "County Labor Force Snapshot"
+BROADBAND_DATASET = "Broadband Availability (archived)"
+
+
+def enrich_housing(spark: SparkSession, folder: str) -> DataFrame:
+    """Housing table joined on (fips, year), first delivered line per key."""
+    side = X.external_side(spark, folder, "ext_housing", X.FIPS_KEYS)
+    base = _enrich_base(spark, folder).select("fips", "year", "households")
+    return X.enrich(base, side.frame, X.FIPS_KEYS, prefix_for(HOUSING_DATASET))
+
+
+def enrich_labor_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Labor table joined on (normalised county, state, year), the fallback key."""
+    side = X.external_side(spark, folder, "ext_labor", X.NAME_KEYS)
+    base = _enrich_base(spark, folder).select("fips", "year", "county_name_norm", "state")
+    return X.enrich(base, side.frame, X.NAME_KEYS, prefix_for(LABOR_DATASET))
+
+
+def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return A.archive_rows(A.parse_archives(read_table(spark, folder, "ext_archives")))
+
+
+def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return A.archive_rejects(A.parse_archives(read_table(spark, folder, "ext_archives")))
+
+
+def enrich_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Broadband shares from the archives joined on (fips, year)."""
+    side = X.external_side(spark, folder, "ext_archives", X.FIPS_KEYS)
+    base = _enrich_base(spark, folder).select("fips", "year")
+    return X.enrich(base, side.frame, X.FIPS_KEYS, prefix_for(BROADBAND_DATASET))
+
+
+def join_audit(spark: SparkSession, folder: str) -> DataFrame:
+    registry = read_table(spark, folder, "dataset_registry")
+    plan = X.plan_enrichment(spark, folder, _enrich_base(spark, folder), registry)
+    return plan.audit
+
+
+def enrich_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared panel with every approved dataset that passes its checks."""
+    registry = read_table(spark, folder, "dataset_registry")
+    base = P.prepared_panel(read_panel(spark, folder))
+    plan = X.plan_enrichment(spark, folder, base, registry)
+    return X.apply_enrichment(base, plan)
+
+
+def dataset_slugs(spark: SparkSession, folder: str) -> DataFrame:
+    return X.dataset_slugs(read_table(spark, folder, "dataset_registry"))
+
+
+# ---------------------------------------------------------------- recommendations
+
+def recommendations_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.recommendations_parsed(read_table(spark, folder, "recommendations"))
+
+
+def recommendation_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.recommendation_violations(read_table(spark, folder, "recommendations"))
+
+
+def new_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.new_payloads(read_table(spark, folder, "recommendations"))
+
+
+# ---------------------------------------------------------------- registry
+
+def register_recommendations(spark: SparkSession, folder: str, mode: str = "auto_reject") -> DataFrame:
+    return RG.register_recommendations(read_table(spark, folder, "dataset_registry"),
+                                       read_table(spark, folder, "recommendations"), mode)
+
+
+def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return RG.registry_upsert(read_table(spark, folder, "dataset_registry"),
+                              read_table(spark, folder, "recommendations"))
+
+
+def registry_apply_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return RG.apply_decisions(read_table(spark, folder, "dataset_registry"),
+                              read_table(spark, folder, "registry_decisions"))
+
+
+# ---------------------------------------------------------------- report text
+
+def document_text(spark: SparkSession, folder: str) -> DataFrame:
+    return TX.document_text(read_table(spark, folder, "report_pages"))
+
+
+def checkpoints(spark: SparkSession, folder: str) -> DataFrame:
+    return TX.checkpoints(read_table(spark, folder, "report_pages"))
