@@ -17,6 +17,13 @@ from ..operators import external as X
 from ..operators import recommendations as RC
 from ..operators import registry as RG
 from ..operators import text as TX
+from ..operators import features as FE
+from ..operators import clustering as CL
+from ..operators import peers as PR
+from ..operators import anomalies as AN
+from ..operators import drivers as DR
+from ..session import work_root
+from pyspark.sql import functions as F
 from ..functions.columns import prefix_for
 from ..sources import archives as A
 from ..settings import SNAPSHOT_YEAR
@@ -197,3 +204,115 @@ def document_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     return TX.checkpoints(read_table(spark, folder, "report_pages"))
+
+
+# ---------------------------------------------------------------- models
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.snapshot_features(read_panel(spark, folder))
+
+
+def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.standardized_features(_features(spark, folder))
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.impute_median(read_panel(spark, folder))
+
+
+def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.pca_loadings(_features(spark, folder))
+
+
+def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.pca_variance(_features(spark, folder))
+
+
+def davies_bouldin_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.davies_bouldin_by_state(_features(spark, folder))
+
+
+def _clustered(spark: SparkSession, folder: str):
+    z = FE.standardized_matrix(_features(spark, folder))
+    z = z.checkpoint(eager=True) if work_root(spark) else z
+    table, labelled, chosen = CL.evaluate_candidates(z)
+    return z, table, labelled, chosen
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of every k-means candidate k (best of the seeded restarts), one row per area and k."""
+    _, _, labelled, _ = _clustered(spark, folder)
+    return _long_labels(labelled, "kmeans")
+
+
+def ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, labelled, _ = _clustered(spark, folder)
+    return _long_labels(labelled, "ward")
+
+
+def _long_labels(labelled: DataFrame, algo: str) -> DataFrame:
+    cols = [c for c in labelled.columns if c.startswith(f"{algo}_")]
+    pairs = F.explode(F.array(*[F.struct(F.lit(int(c.split("_")[1])).alias("k"), F.col(c).alias("cluster"))
+                                for c in cols]))
+    return labelled.select("fips", pairs.alias("_p")).select("fips", "_p.k", "_p.cluster")
+
+
+def cluster_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    _, table, _, _ = _clustered(spark, folder)
+    return table
+
+
+def cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clustered 2023 area with the label of the chosen model."""
+    z, _, labelled, chosen = _clustered(spark, folder)
+    algo, k = (chosen.split("_") if chosen else ("none", "0"))
+    lab = F.col(f"`{chosen}`") if chosen else F.lit(None).cast("int")
+    return labelled.join(z.select("fips", "county", "state"), on="fips").select(
+        "fips", "county", "state", F.lit(algo).alias("algorithm"), F.lit(int(k)).alias("k"),
+        lab.alias("cluster"))
+
+
+def cluster_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """First two principal-component scores and distance to the cluster centre in that plane."""
+    z, _, labelled, chosen = _clustered(spark, folder)
+    _, vecs = FE.principal_components(z)
+    pc = [F.aggregate(F.zip_with("z", F.array(*[F.lit(float(v)) for v in vecs[:, j]]), lambda a, b: a * b),
+                      F.lit(0.0), lambda acc, x: acc + x) for j in range(2)]
+    lab = F.col(f"`{chosen}`") if chosen else F.lit(0)
+    scores = z.join(labelled, on="fips").select("fips", "county", "state", lab.alias("cluster"),
+                                                pc[0].alias("pc1"), pc[1].alias("pc2"))
+    centres = scores.groupBy("cluster").agg(F.avg("pc1").alias("c1"), F.avg("pc2").alias("c2"))
+    # at most 8 clusters: the centre table is bounded
+    out = scores.join(F.broadcast(centres), on="cluster")
+    return out.select("fips", "county", "state", "cluster", "pc1", "pc2",
+                      F.sqrt((F.col("pc1") - F.col("c1")) ** 2 + (F.col("pc2") - F.col("c2")) ** 2)
+                      .alias("distance_to_center"))
+
+
+def peers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    neighbors = read_table(spark, folder, "neighbor_lists")
+    target = target if target is not None else PR.default_target(neighbors)
+    snap = R.snapshot(read_panel(spark, folder), SNAPSHOT_YEAR)
+    clusters = cluster_assignments(spark, folder).select("fips", "cluster")
+    return PR.peers(snap, clusters, target)
+
+
+def peers_multi(spark: SparkSession, folder: str) -> DataFrame:
+    snap = R.snapshot(read_panel(spark, folder), SNAPSHOT_YEAR)
+    return PR.peers_multi(snap, read_table(spark, folder, "neighbor_lists"))
+
+
+def find_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.find_anomalies(read_panel(spark, folder))
+
+
+def ridge_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.ridge_drivers(read_panel(spark, folder), read_table(spark, folder, "ext_transit"))
+
+
+def ridge_delta_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.ridge_delta_drivers(read_panel(spark, folder), read_table(spark, folder, "ext_transit"))
+
+
+def rf_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.rf_drivers(read_panel(spark, folder), read_table(spark, folder, "ext_transit"))
