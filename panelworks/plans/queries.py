@@ -22,7 +22,7 @@ from ..operators import clustering as CL
 from ..operators import peers as PR
 from ..operators import anomalies as AN
 from ..operators import drivers as DR
-from ..session import work_root
+from ..session import work_path, work_root
 from pyspark.sql import functions as F
 from ..functions.columns import prefix_for
 from ..sources import archives as A
@@ -181,19 +181,27 @@ def new_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registry
 
-def register_recommendations(spark: SparkSession, folder: str, mode: str = "auto_reject") -> DataFrame:
-    return RG.register_recommendations(read_table(spark, folder, "dataset_registry"),
-                                       read_table(spark, folder, "recommendations"), mode)
+def _registry_written(spark: SparkSession, df: DataFrame, out: str | None) -> DataFrame:
+    """Write the new registry as a table (a fresh folder unless given) and read it back."""
+    path = out or work_path(spark, "dataset_registry")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return RG.registry_upsert(read_table(spark, folder, "dataset_registry"),
-                              read_table(spark, folder, "recommendations"))
+def register_recommendations(spark: SparkSession, folder: str, mode: str = "auto_reject",
+                             out: str | None = None) -> DataFrame:
+    return _registry_written(spark, RG.register_recommendations(
+        read_table(spark, folder, "dataset_registry"), read_table(spark, folder, "recommendations"), mode), out)
 
 
-def registry_apply_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return RG.apply_decisions(read_table(spark, folder, "dataset_registry"),
-                              read_table(spark, folder, "registry_decisions"))
+def registry_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _registry_written(spark, RG.registry_upsert(
+        read_table(spark, folder, "dataset_registry"), read_table(spark, folder, "recommendations")), out)
+
+
+def registry_apply_decisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _registry_written(spark, RG.apply_decisions(
+        read_table(spark, folder, "dataset_registry"), read_table(spark, folder, "registry_decisions")), out)
 
 
 # ---------------------------------------------------------------- report text
@@ -316,3 +324,17 @@ def ridge_delta_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def rf_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return DR.rf_drivers(read_panel(spark, folder), read_table(spark, folder, "ext_transit"))
+
+
+def neighbors_compare(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Window-year rows of the target county and its listed neighbours (exact names)."""
+    neighbors = read_table(spark, folder, "neighbor_lists")
+    target = target if target is not None else PR.default_target(neighbors)
+    window = P.panel_window(read_panel(spark, folder))
+    cols = ["fips", "year", "county", "state", "households", "alice_pct", "poverty_pct"]
+    if target is None:
+        return window.select(*cols).limit(0)
+    listed = neighbors.where(F.col("target_county") == target)
+    names = listed.select(F.col("neighbor_county").alias("county")).union(
+        listed.select(F.lit(target).alias("county")).limit(1)).distinct()
+    return window.join(names, on="county", how="left_semi").select(*cols)

@@ -35,7 +35,9 @@ KMEANS_RESTARTS = 20
 CONTAMINATION = 0.05
 SEED = 42
 RIDGE_ALPHA = 1.0
-FOREST_TREES = 300
+# Forest size of the driver models (Spark ML); larger forests cost proportionally more.
+FOREST_TREES = 100
+FOREST_DEPTH = 8
 PERMUTATION_REPEATS = 8
 
 # Warning texts of a run.
