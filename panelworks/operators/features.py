@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import log1p_nonneg
-from ..functions.scan import exact_median
+from ..functions.scan import exact_medians
 from ..settings import PCA_COMPONENTS, SNAPSHOT_YEAR
 from .panel import clean_panel, with_shares
 
@@ -135,7 +135,7 @@ IMPUTE_COLUMNS = ("households", "threshold_under_65", "threshold_65_plus")
 def impute_median(raw: DataFrame, columns: tuple[str, ...] = IMPUTE_COLUMNS) -> DataFrame:
     """Clean panel (all years) with nulls replaced by the column median, then 0."""
     panel = clean_panel(raw, ["threshold_under_65", "threshold_65_plus"])
-    fills = {c: exact_median(panel, c) for c in columns}
+    fills = exact_medians(panel, columns)
     return panel.select("fips", "year", *[
         F.coalesce(F.col(c).cast("double"), F.lit(fills[c] if fills[c] is not None else 0.0)).alias(c)
         for c in columns])

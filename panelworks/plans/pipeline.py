@@ -120,7 +120,8 @@ def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunCon
     if snap.isEmpty():
         return empty, [DRIVERS_NO_SNAPSHOT_WARNING]
     snap = DR.impute(snap.select("fips", "year", F.coalesce("alice_pct", F.lit(0.0)).alias("alice_pct"),
-                                 F.coalesce("poverty_pct", F.lit(0.0)).alias("poverty_pct"), *features), features)
+                                 F.coalesce("poverty_pct", F.lit(0.0)).alias("poverty_pct"), *features), features
+                     ).checkpoint(eager=True)
     parts.append(("snapshot", snap, {"alice_pct": "alice_pct", "poverty_pct": "poverty_pct"}))
     from pyspark.sql import Window
     w = Window.partitionBy("fips").orderBy("year")
@@ -131,7 +132,7 @@ def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunCon
     if deltas.isEmpty():
         warnings.append(DRIVERS_NO_DELTAS_WARNING)
     else:
-        parts.append(("deltas", DR.impute(deltas, features),
+        parts.append(("deltas", DR.impute(deltas, features).checkpoint(eager=True),
                       {"delta_alice_pct": "delta_alice_pct", "delta_poverty_pct": "delta_poverty_pct"}))
     rows = []
     for variant, df, targets in parts:
