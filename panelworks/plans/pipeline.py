@@ -106,7 +106,8 @@ def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunCon
     if not config.drivers_enabled:
         return empty, [DRIVERS_OFF_WARNING]
     raw = read_panel(spark, folder)
-    base = P.prepared_panel(raw)
+    # read three times (row count, key match, join): computed once
+    base = P.prepared_panel(raw).checkpoint(eager=True)
     plan = X.plan_enrichment(spark, folder, base, read_table(spark, folder, "dataset_registry"),
                              config.min_match_rate)
     enriched = X.apply_enrichment(base, plan)
