@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     executor never repeats more than one; their number grows with the logarithm of
     the longest chain. Links with a null or to itself add nothing.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     before = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
