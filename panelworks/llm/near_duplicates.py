@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.graph import connected_components
-from panelworks.llm.text import gram_hashes, mix, signed, stored, texts, word_hashes
+from panelworks.llm.text import distinct, gram_hashes, mix, signed, stored, texts, word_hashes
 
 WIDTH = 5
 SIMILARITY_PERCENT = 85
@@ -36,7 +36,7 @@ _COLUMNS = 1 << 13
 
 def shingle_set(text: bytes) -> np.ndarray:
     """Sorted distinct shingle hashes; ASCII capitals count as small letters."""
-    return np.unique(gram_hashes(word_hashes(text.lower()), WIDTH))
+    return distinct(gram_hashes(word_hashes(text.lower()), WIDTH))
 
 
 def set_key(shingles: np.ndarray) -> bytes | None:
@@ -48,13 +48,9 @@ def paths(shingles: np.ndarray) -> np.ndarray:
     low = np.full(TREES * DEPTH, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):
         low = np.minimum(low, (shingles[at:at + 4096, None] * _FACTORS).min(axis=0))
-    low = low.reshape(TREES, DEPTH)
-    node = np.arange(1, TREES + 1, dtype=np.uint64)
-    out = np.empty_like(low)
-    for level in range(DEPTH):
-        node = mix(node * _FACTORS[0] + mix(low[:, level]))
-        out[:, level] = node
-    return signed(out.ravel())
+    # A node is named by the sum of all choices on the way to it, each scrambled by its level.
+    chosen = mix(low * _FACTORS).reshape(TREES, DEPTH)
+    return signed(mix(np.cumsum(chosen, axis=1, dtype=np.uint64)).ravel())
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

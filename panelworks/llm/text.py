@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from panelworks.session import work_path
 
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**64, 256, dtype=np.uint64)
@@ -37,6 +37,16 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+_POWERS = _INVERSES = np.empty(0, dtype=np.uint64)
+
+
+def _tables(n: int) -> None:
+    """Powers of the step and of its inverse, for texts of up to ``n`` bytes and more."""
+    global _POWERS, _INVERSES
+    n = max(n, PIECE_BYTES + 2)
+    _POWERS, _INVERSES = powers(_STEP, n), powers(np.uint64(pow(int(_STEP), -1, 2**64)), n)
+
+
 def word_hashes(data: bytes, letters: int | None = None) -> np.ndarray:
     """64-bit hash of each word of ``data``, in order, or of its first ``letters`` bytes."""
     if len(data) > PIECE_BYTES:
@@ -52,21 +62,17 @@ def word_hashes(data: bytes, letters: int | None = None) -> np.ndarray:
 
 
 def _piece_hashes(data: bytes, letters: int | None) -> np.ndarray:
-    raw = np.frombuffer(data, dtype=np.uint8)
-    edge = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
-    starts, ends = edge[::2], edge[1::2]
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64)
-    lengths = ends - starts
-    raw = raw[starts[0]:]
-    starts = starts - starts[0]
-    inside = np.arange(len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)))
-    values = _BYTE[raw]
+    """Hashes by running sums: a word's sum is shifted back to where its first byte counts once."""
+    if len(data) + 2 > len(_POWERS):
+        _tables(len(data) + 2)
+    raw = np.frombuffer(b" " + data + b" ", dtype=np.uint8)
+    space = _SPACE[raw]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
     if letters:
-        values[inside >= letters] = 0
-        lengths = np.minimum(lengths, letters)
-    step = powers(_STEP, int(inside.max()) + 1)
-    return mix(np.add.reduceat(values * step[inside], starts) + lengths.astype(np.uint64))
+        ends = np.minimum(ends, starts + letters)
+    sums = np.cumsum(_BYTE[raw] * _POWERS[:len(raw)], dtype=np.uint64)
+    return mix((sums[ends] - sums[starts]) * _INVERSES[starts] + (ends - starts).astype(np.uint64))
 
 
 def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -81,6 +87,12 @@ def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays much faster than ``np.unique``."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return x.astype(np.uint64).view(np.int64)

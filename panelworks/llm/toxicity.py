@@ -26,8 +26,10 @@ LETTERS = 4
 DEPTH = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
-EPOCHS = 8
 BATCH = 64
+#: Passes over the sample: so many at least, and more of a small one.
+EPOCHS = 8
+STEPS = 500
 #: Labelled documents of each class that the network is trained on.
 SAMPLE = 3_000
 BINS = 200
@@ -113,7 +115,7 @@ def train(docs: list[np.ndarray], labels: np.ndarray, seed: int = 11) -> Network
     weights = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     first, second = ([np.zeros_like(p) for p in network.parameters()] for _ in range(2))
     step = 0
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, -(-STEPS * BATCH // len(docs))) if docs else 0):
         order = rng.permutation(len(docs))
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
