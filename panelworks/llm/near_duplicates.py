@@ -12,6 +12,7 @@ first branching, where nearly all documents end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -98,30 +99,34 @@ def _links(node: pd.DataFrame) -> pd.DataFrame:
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """``(node, doc_id)`` of all nodes to compare, each of about ``NODE`` documents at most."""
-    first = sets.select("doc_id", F.posexplode(F.expr(
-        f"transform(sequence(0, {TREES - 1}), t -> slice(path, int(t * {DEPTH} + 1), {DEPTH}))"))
-        .alias("tree", "path")).withColumn("node", F.col("path")[0])
-    member = F.xxhash64("doc_id")
-    count = [F.count("*").alias("n"), F.bit_xor(member).alias("members")]
-    sizes = first.groupBy("node").agg(*count).where("n > 1")
-    # A node found again in another tree, with the same documents, is compared once.
-    small = sizes.where(f"n <= {NODE}").groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
-    small = first.select("node", "doc_id").join(small, "node")
-
-    deeper = first.join(sizes.where(f"n > {NODE}").select("node"), "node").select(
-        "doc_id", "tree", F.posexplode("path").alias("level", "node")).where("level > 0")
-    sizes = deeper.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
-    leaves = deeper.join(sizes, "node").where(f"n <= {NODE} or level = {DEPTH - 1}").groupBy("doc_id", "tree").agg(
-        F.min(F.struct("level", "node", "n", "pivot")).alias("leaf")).select("doc_id", "leaf.*").where("n > 1")
-    # What is still large after the last branching holds documents that are alike throughout:
-    # it is dealt out in blocks that all share one of its documents.
-    blocks = F.ceil(F.col("n") / NODE)
-    dealt = leaves.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), blocks)).alias("node"), "doc_id")
-    pivots = leaves.where(f"n > {NODE}").select("node", "n", "pivot").distinct().select(
-        "pivot", "node", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")).select(
-        F.xxhash64("node", "block").alias("node"), F.col("pivot").alias("doc_id"))
-    return small.union(dealt).union(pivots)
+    """``(node, doc_id)`` of all nodes to compare, each of about ``NODE`` documents at most.
+
+    Goes down the trees level by level, with the documents of nodes that are still large.
+    """
+    rows = sets.select("doc_id", F.explode(F.expr(
+        f"transform(sequence(0, {TREES - 1}), t -> slice(path, int(t * {DEPTH} + 1), {DEPTH}))")).alias("path"))
+    found = []
+    for level in range(DEPTH):
+        rows = rows.withColumn("node", F.col("path")[level])
+        sizes = stored(rows.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+                                                F.min("doc_id").alias("pivot")).where("n > 1"), "node-sizes")
+        # A node found again in another tree, with the same documents, is compared once.
+        small = sizes.where(f"n <= {NODE}").groupBy("n", "members").agg(F.min("node").alias("node"))
+        found.append(rows.select("node", "doc_id").join(small.select("node"), "node"))
+        large = sizes.where(f"n > {NODE}")
+        if large.isEmpty():
+            break
+        if level < DEPTH - 1:
+            rows = stored(rows.join(large.select("node"), "node").select("doc_id", "path"), "large-nodes")
+            continue
+        # What is still large after the last branching holds documents that are alike throughout:
+        # it is dealt out in blocks that all share one of its documents.
+        blocks = F.ceil(F.col("n") / NODE)
+        found.append(rows.join(large.select("node", "n"), "node").select(
+            F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), blocks)).alias("node"), "doc_id"))
+        found.append(large.select("pivot", "node", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")).select(
+            F.xxhash64("node", "block").alias("node"), F.col("pivot").alias("doc_id")))
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
