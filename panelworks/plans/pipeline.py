@@ -9,6 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from ..functions.columns import normalize_county
 from ..operators import drivers as DR
@@ -64,38 +65,47 @@ def join_audit_table(spark: SparkSession, folder: str, config: RunConfig = RunCo
                              config.min_match_rate).audit
 
 
-def warnings_merged(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
-    """Load, integrity, text, ingestion and driver warnings with their source."""
+def warnings_merged(spark: SparkSession, folder: str, config: RunConfig = RunConfig(), audit: DataFrame | None = None,
+                    driver_warnings: list[str] | None = None) -> DataFrame:
+    """Load, integrity, text, ingestion and driver warnings with their source.
+
+    A run that has the join audit and the driver job's warnings already passes them."""
     raw = read_panel(spark, folder)
     load = Q.load_warnings(spark, Q.year_coverage(raw, config.expected_years))
     integrity = Q.integrity_warnings(raw, config.tolerance).select(F.lit("integrity").alias("source"), "message")
     text = TX.low_text_warnings(TX.document_text(read_table(spark, folder, "report_pages"), config.min_text_chars))
-    ingestion = X.blocked_warnings(join_audit_table(spark, folder, config))
+    ingestion = X.blocked_warnings(join_audit_table(spark, folder, config) if audit is None else audit)
     parts = [load, integrity, text, ingestion]
-    if not config.drivers_enabled:
+    if driver_warnings:
+        parts.append(spark.createDataFrame([("drivers", w) for w in driver_warnings], "source string, message string"))
+    elif driver_warnings is None and not config.drivers_enabled:
         parts.append(L.drivers_off_warning(spark))
     return L.warnings_merged(parts)
 
 
 def provenance(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,
-               config: RunConfig = RunConfig()) -> DataFrame:
+               config: RunConfig = RunConfig(), audit: DataFrame | None = None) -> DataFrame:
     when = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return L.provenance(spark, read_table(spark, folder, "dataset_registry"),
-                        join_audit_table(spark, folder, config), when)
+                        join_audit_table(spark, folder, config) if audit is None else audit, when)
 
 
 DRIVER_SCHEMA = ("variant string, target string, feature string, method string, coefficient_or_importance double, "
                  "direction string, notes string")
 
 
-def select_external_features(df: DataFrame, allowlist: tuple[str, ...]) -> list[str]:
-    """Numeric ``ext_`` columns, filtered by substring allowlist (empty = all)."""
-    numeric = {"double", "float", "int", "bigint", "smallint", "tinyint"}
-    cols = [f.name for f in df.schema.fields
-            if f.name.startswith("ext_") and f.dataType.simpleString() in numeric]
-    if allowlist:
-        cols = [c for c in cols if any(p in c for p in allowlist)]
-    return cols
+# Last parts of external columns that name a row instead of measuring something.
+IDENTIFIERS = {"source_line", "fips", "fips_code", "geo_id2", "year"}
+
+
+def driver_features(df: DataFrame, allowed: tuple[str, ...]) -> list[str]:
+    """External measures that may explain the shares; ``allowed`` name parts narrow them, none allows all."""
+    def measures(field: StructField) -> bool:
+        source, _, column = field.name.partition("__")
+        return source.startswith("ext_") and column.lower() not in IDENTIFIERS and isinstance(field.dataType, NumericType)
+
+    names = [field.name for field in df.schema if measures(field)]
+    return [n for n in names if not allowed or any(part in n for part in allowed)]
 
 
 def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunConfig(drivers_enabled=True),
@@ -111,7 +121,7 @@ def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunCon
     plan = X.plan_enrichment(spark, folder, base, read_table(spark, folder, "dataset_registry"),
                              config.min_match_rate)
     enriched = X.apply_enrichment(base, plan)
-    features = select_external_features(enriched, config.feature_allowlist)
+    features = driver_features(enriched, config.feature_allowlist)
     if not features:
         return empty, [DRIVERS_NO_FEATURES_WARNING]
     enriched = enriched.checkpoint(eager=True)
@@ -141,11 +151,11 @@ def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunCon
             coef = DR.ridge_coefficients(df, features, col)
             for f, c in zip(features, coef):
                 rows.append((variant, name, f, "ridge", float(abs(c)), DR.direction(float(c)),
-                             "standardized ridge coefficient magnitude"))
+                             "size of the ridge coefficient, features standardised"))
             imp = DR.forest_importance(df, features, col, trees or FOREST_TREES, seed=config.seed)
             for f in features:
                 rows.append((variant, name, f, "rf_permutation", imp[f], "positive_signal",
-                             "permutation importance (non-causal predictive signal)"))
+                             "loss of R2 when the feature is shuffled; says nothing about causes"))
     return spark.createDataFrame(rows, DRIVER_SCHEMA), warnings
 
 
@@ -187,18 +197,20 @@ def run_all(spark: SparkSession, folder: str, out_dir: str | None = None,
     out = (out_dir or work_path(spark, "run")).rstrip("/")
     written: list[tuple[str, int]] = []
 
-    def save(name: str, df: DataFrame, by_year: bool = False) -> None:
+    def save(name: str, df: DataFrame, by_year: bool = False) -> DataFrame:
         path = f"{out}/{name}"
         writer = df.write.mode("overwrite")
         (writer.partitionBy("year") if by_year else writer).parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        table = spark.read.parquet(path)
+        written.append((name, table.count()))
+        return table
 
     prepared = prepare_panel(spark, folder, f"{out}/clean_panel", config)
     written.append(("clean_panel", prepared.count()))
     save("panel_window", QY.panel_window(spark, folder), by_year=True)
     save("year_coverage", QY.year_coverage(spark, folder))
     save("integrity_warnings", QY.integrity_warnings(spark, folder))
-    save("join_audit", join_audit_table(spark, folder, config))
+    audit = save("join_audit", join_audit_table(spark, folder, config))
     save("enriched_panel", QY.enrich_panel(spark, folder), by_year=True)
     save("snapshot_rankings", QY.snapshot_rankings(spark, folder, config.snapshot_year))
     save("top_bottom", QY.top_bottom(spark, folder, config.snapshot_year))
@@ -207,18 +219,19 @@ def run_all(spark: SparkSession, folder: str, out_dir: str | None = None,
     save("trends", QY.compute_trends(spark, folder))
     save("pca_loadings", QY.pca_loadings(spark, folder))
     save("pca_variance", QY.pca_variance(spark, folder))
-    save("cluster_candidates", QY.cluster_candidates(spark, folder))
-    save("clusters", QY.cluster_distance(spark, folder))
+    fitted = QY.clustered(spark, folder)
+    save("cluster_candidates", QY.cluster_candidates(spark, folder, fitted))
+    save("clusters", QY.cluster_distance(spark, folder, fitted))
     save("anomalies", QY.find_anomalies(spark, folder))
-    save("peers", QY.peers(spark, folder, config.target_county))
+    save("peers", QY.peers(spark, folder, config.target_county, fitted))
     save("neighbors_compare", QY.neighbors_compare(spark, folder, config.target_county))
-    drivers, _ = driver_analysis(spark, folder, config)
+    drivers, driver_warnings = driver_analysis(spark, folder, config)
     save("drivers", drivers)
     save("checkpoints", QY.checkpoints(spark, folder))
     save("document_text", QY.document_text(spark, folder))
     save("registry", QY.register_recommendations(spark, folder, config.mode))
-    save("provenance", provenance(spark, folder, None, config))
-    save("warnings", warnings_merged(spark, folder, config))
+    save("provenance", provenance(spark, folder, None, config, audit))
+    save("warnings", warnings_merged(spark, folder, config, audit, driver_warnings))
     return spark.createDataFrame(written, "table string, rows bigint")
 
 
@@ -231,5 +244,5 @@ def driver_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_all_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch run with default settings, written under the work folder."""
-    return run_all(spark, folder)
+    """The batch run with the driver models, written under the work folder."""
+    return run_all(spark, folder, config=RunConfig(drivers_enabled=True))

@@ -6,6 +6,7 @@ they call are plain DataFrame -> DataFrame functions.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,11 @@ from ..session import work_path, work_root
 from pyspark.sql import functions as F
 from ..functions.columns import prefix_for
 from ..sources import archives as A
-from ..settings import SNAPSHOT_YEAR
+from ..settings import LOW_TEXT_WARNING, SNAPSHOT_YEAR
 from ..sources.tables import read_panel, read_table
 
+log = logging.getLogger(__name__)
+
 
 def prepare_panel_table(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_panel(spark, folder)
@@ -68,7 +71,11 @@ def share_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.year_coverage(read_panel(spark, folder))
+    """Expected and present years; fails when an expected one is missing, warns of extra ones."""
+    coverage = Q.year_coverage(read_panel(spark, folder))
+    for warning in Q.check_coverage(coverage):
+        log.warning(warning)
+    return coverage
 
 
 def integrity_warnings(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +140,15 @@ def enrich_labor_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return A.archive_rows(A.parse_archives(read_table(spark, folder, "ext_archives")))
+    """Data lines of the delivered archives; rejected archives are written beside them and counted in the log."""
+    out = work_path(spark, "archives")
+    A.parse_archives(read_table(spark, folder, "ext_archives")).write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    A.archive_rejects(parsed).write.parquet(f"{out}/rejects")
+    rejected = spark.read.parquet(f"{out}/rejects").count()
+    if rejected:
+        log.warning("%d archives rejected, listed with reasons in %s/rejects", rejected, out)
+    return A.archive_rows(parsed)
 
 
 def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +164,10 @@ def enrich_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_audit(spark: SparkSession, folder: str) -> DataFrame:
     registry = read_table(spark, folder, "dataset_registry")
-    plan = X.plan_enrichment(spark, folder, _enrich_base(spark, folder), registry)
-    return plan.audit
+    audit = X.plan_enrichment(spark, folder, _enrich_base(spark, folder), registry).audit
+    for row in X.blocked_warnings(audit).collect():  # at most one a registered dataset
+        log.warning(row["message"])
+    return audit
 
 
 def enrich_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +224,10 @@ def registry_apply_decisions(spark: SparkSession, folder: str, out: str | None =
 # ---------------------------------------------------------------- report text
 
 def document_text(spark: SparkSession, folder: str) -> DataFrame:
-    return TX.document_text(read_table(spark, folder, "report_pages"))
+    docs = TX.document_text(read_table(spark, folder, "report_pages"))
+    if not docs.where("low_text").isEmpty():
+        log.warning(LOW_TEXT_WARNING)
+    return docs
 
 
 def checkpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,22 +260,25 @@ def davies_bouldin_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return FE.davies_bouldin_by_state(_features(spark, folder))
 
 
-def _clustered(spark: SparkSession, folder: str):
-    z = FE.standardized_matrix(_features(spark, folder))
-    z = z.checkpoint(eager=True) if work_root(spark) else z
-    table, labelled, chosen = CL.evaluate_candidates(z)
-    return z, table, labelled, chosen
+def _matrix(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return FE.standardized_matrix(_features(spark, folder)).checkpoint(eager=True)
+
+
+def clustered(spark: SparkSession, folder: str) -> CL.Fitted:
+    """All cluster candidates, scored; the cluster jobs share it when given."""
+    return CL.evaluate_candidates(_matrix(spark, folder))
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Labels of every k-means candidate k (best of the seeded restarts), one row per area and k."""
-    _, _, labelled, _ = _clustered(spark, folder)
-    return _long_labels(labelled, "kmeans")
+    z = _matrix(spark, folder)
+    return _long_labels(CL.label_rows(z, CL.kmeans_candidates(z)), "kmeans")
 
 
 def ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, labelled, _ = _clustered(spark, folder)
-    return _long_labels(labelled, "ward")
+    z = _matrix(spark, folder)
+    return _long_labels(CL.label_rows(z, CL.ward_candidates(z)), "ward")
 
 
 def _long_labels(labelled: DataFrame, algo: str) -> DataFrame:
@@ -265,14 +288,13 @@ def _long_labels(labelled: DataFrame, algo: str) -> DataFrame:
     return labelled.select("fips", pairs.alias("_p")).select("fips", "_p.k", "_p.cluster")
 
 
-def cluster_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    _, table, _, _ = _clustered(spark, folder)
-    return table
+def cluster_candidates(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
+    return (fitted or clustered(spark, folder)).table
 
 
-def cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_assignments(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
     """Each clustered 2023 area with the label of the chosen model."""
-    z, _, labelled, chosen = _clustered(spark, folder)
+    z, _, labelled, chosen = fitted or clustered(spark, folder)
     algo, k = (chosen.split("_") if chosen else ("none", "0"))
     lab = F.col(f"`{chosen}`") if chosen else F.lit(None).cast("int")
     return labelled.join(z.select("fips", "county", "state"), on="fips").select(
@@ -280,9 +302,9 @@ def cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
         lab.alias("cluster"))
 
 
-def cluster_distance(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_distance(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
     """First two principal-component scores and distance to the cluster centre in that plane."""
-    z, _, labelled, chosen = _clustered(spark, folder)
+    z, _, labelled, chosen = fitted or clustered(spark, folder)
     _, vecs = FE.principal_components(z)
     pc = [F.aggregate(F.zip_with("z", F.array(*[F.lit(float(v)) for v in vecs[:, j]]), lambda a, b: a * b),
                       F.lit(0.0), lambda acc, x: acc + x) for j in range(2)]
@@ -297,11 +319,11 @@ def cluster_distance(spark: SparkSession, folder: str) -> DataFrame:
                       .alias("distance_to_center"))
 
 
-def peers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def peers(spark: SparkSession, folder: str, target: str | None = None, fitted: CL.Fitted | None = None) -> DataFrame:
     neighbors = read_table(spark, folder, "neighbor_lists")
     target = target if target is not None else PR.default_target(neighbors)
     snap = R.snapshot(read_panel(spark, folder), SNAPSHOT_YEAR)
-    clusters = cluster_assignments(spark, folder).select("fips", "cluster")
+    clusters = cluster_assignments(spark, folder, fitted).select("fips", "cluster")
     return PR.peers(snap, clusters, target)
 
 

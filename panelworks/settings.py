@@ -36,16 +36,16 @@ CONTAMINATION = 0.05
 SEED = 42
 RIDGE_ALPHA = 1.0
 # Forest size of the driver models (Spark ML); larger forests cost proportionally more.
-FOREST_TREES = 100
+FOREST_TREES = 300
 FOREST_DEPTH = 8
 PERMUTATION_REPEATS = 8
 
 # Warning texts of a run.
 LOW_TEXT_WARNING = "PDF extraction limited; consider OCR (approval required)."
 DRIVERS_OFF_WARNING = "Driver analysis skipped: use_external_features_in_driver_analysis=false"
-DRIVERS_NO_FEATURES_WARNING = "Driver analysis skipped: no allowed external enriched columns found"
-DRIVERS_NO_SNAPSHOT_WARNING = "Driver analysis skipped: no 2023 records"
-DRIVERS_NO_DELTAS_WARNING = "Driver analysis 5-year deltas skipped: insufficient sequential records"
+DRIVERS_NO_FEATURES_WARNING = "No driver models: the enriched panel has no external measure that is allowed"
+DRIVERS_NO_SNAPSHOT_WARNING = "No driver models: the snapshot year has no rows"
+DRIVERS_NO_DELTAS_WARNING = "No driver models of changes: no area has two years in a row"
 
 # Approval modes and the status a newly recommended dataset receives under each.
 MODE_STATUS = {

@@ -82,17 +82,19 @@ def first_table_member(content: bytes) -> tuple[str | None, bytes | None, str |
 
 
 def csv_rows(data: bytes) -> Iterator[tuple[int, dict[str, str | None]]]:
-    """(data line number from 1, {header: value or None}) for each non-empty data line."""
+    """(data line number from 1, {header: value or None}) for each data line.
+
+    Blank lines don't count; a line of empty fields does."""
     text = data.decode("utf-8-sig", errors="replace")
     reader = csv.reader(io.StringIO(text, newline=""))
     header = None
     n = 0
     for fields in reader:
+        if not fields:
+            continue
         if header is None:
             header = [h.strip().lower() for h in fields]
             continue
-        if not fields or all(f == "" for f in fields):
-            continue
         n += 1
         row = {h: (fields[i] if i < len(fields) and fields[i] != "" else None)
                for i, h in enumerate(header)}

@@ -96,7 +96,7 @@ def test_kmeans_and_ward_split_two_blobs(spark):
     rows = [(f"{i:05d}", "c", "s", v.tolist()) for i, v in enumerate(np.vstack([a, b]))]
     z = spark.createDataFrame(rows, "fips string, county string, state string, z array<double>")
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    table, labelled, chosen = CL.evaluate_candidates(z, ks=(2, 3), restarts=3)
+    _, table, labelled, chosen = CL.evaluate_candidates(z, ks=(2, 3), restarts=3)
     assert chosen in ("kmeans_2", "ward_2")
     lab = labelled.toPandas().set_index("fips").sort_index()
     for name in ("kmeans_2", "ward_2"):
@@ -106,6 +106,32 @@ def test_kmeans_and_ward_split_two_blobs(spark):
     assert sil["kmeans_2"] > 0.9
 
 
+def test_cluster_scores_match_all_pairs(spark):
+    # made-up points with three labels, one of them a single point
+    rng = np.random.default_rng(9)
+    x, labels = rng.normal(size=(25, 8)), np.array([0] * 14 + [1] * 10 + [2])
+    rows = spark.createDataFrame([(v.tolist(), int(c), 0) for v, c in zip(x, labels)], "z array<double>, m int, one int")
+    found = CL.scores(rows, ["m", "one"])
+    away = ((x[:, None] - x[None]) ** 2).sum(-1)
+    fits = []
+    for i, c in enumerate(labels):
+        means = {k: away[i][(labels == k) & (np.arange(25) != i)].mean() for k in range(3) if k != c or (labels == c).sum() > 1}
+        outer = min(v for k, v in means.items() if k != c)
+        fits.append((outer - means[c]) / max(outer, means[c]) if c in means else 0.0)
+    centers = np.array([x[labels == k].mean(0) for k in range(3)])
+    spread = np.array([np.sqrt(((x[labels == k] - centers[k]) ** 2).sum(1)).mean() for k in range(3)])
+    worst = [max((spread[a] + spread[b]) / np.sqrt(((centers[a] - centers[b]) ** 2).sum()) for b in range(3) if b != a)
+             for a in range(3)]
+    assert found["m"] == pytest.approx((np.mean(fits), np.mean(worst)))
+    assert np.isnan(found["one"]).all()
+
+
+def test_close_silhouettes_are_settled_by_davies_bouldin():
+    nan = float("nan")
+    assert CL.choose({"a": (0.5, 0.9), "b": (0.498, 0.7), "c": (0.4, 0.1), "d": (nan, nan)}) == "b"
+    assert CL.choose({}) is None
+
+
 def test_isolation_forest_flags_planted_outlier(spark):
     # made-up feature rows: a tight cloud and one far point
     rng = np.random.default_rng(4)
