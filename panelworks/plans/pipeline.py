@@ -101,7 +101,7 @@ IDENTIFIERS = {"source_line", "fips", "fips_code", "geo_id2", "year"}
 def driver_features(df: DataFrame, allowed: tuple[str, ...]) -> list[str]:
     """External measures that may explain the shares; ``allowed`` name parts narrow them, none allows all."""
     def measures(field: StructField) -> bool:
-        source, _, column = field.name.partition("__")
+        source, _, column = field.name.rpartition("__")
         return source.startswith("ext_") and column.lower() not in IDENTIFIERS and isinstance(field.dataType, NumericType)
 
     names = [field.name for field in df.schema if measures(field)]

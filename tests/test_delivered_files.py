@@ -48,7 +48,7 @@ def test_missing_years_fail_and_extra_years_warn(spark):
 
 
 def test_identifiers_are_no_driver_features(spark):
-    df = spark.createDataFrame([], "fips string, alice_pct double, ext_a__FIPS_Code long, ext_a__source_line long, "
+    df = spark.createDataFrame([], "fips string, alice_pct double, ext_a___b__FIPS_Code long, ext_a___b__source_line long, "
                                    "ext_a__rent double, ext_b__labor_force long, ext_b__note string")
     assert PL.driver_features(df, ()) == ["ext_a__rent", "ext_b__labor_force"]
     assert PL.driver_features(df, ("labor",)) == ["ext_b__labor_force"]
