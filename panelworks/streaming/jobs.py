@@ -1,12 +1,11 @@
 """Structured Streaming jobs over landing folders of Parquet files.
 
 Every job reads a folder with ``readStream`` (files in any order and batch
-size), keeps its progress and state in a checkpoint folder, and writes to a
-table folder. Stateful jobs use a streaming aggregation whose state lives in
-the checkpoint; their ``update`` output is written by ``foreachBatch`` into a
-``batch_id=<n>`` partition that a replayed batch overwrites, so a restart from
-the checkpoint neither loses nor repeats rows. The current table is the newest
-row per key over the written batches.
+size) and keeps its progress and state in a checkpoint folder. Keyed tables
+hold one row a key: each batch writes the merged table as a new version,
+``batch_id=<n>``, which a replayed batch overwrites, so a restart from the
+checkpoint neither loses nor repeats rows. Readers take the newest complete
+version. Since a batch rewrites the table, large tables want long triggers.
 """
 
 from __future__ import annotations
@@ -36,12 +35,52 @@ def _stream(spark: SparkSession, source_dir: str, max_files: int | None) -> Data
     return reader.load(source_dir)
 
 
-def _batch_writer(table_dir: str):
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own view of a path, which may lie in any store, and its file system."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Completely written versions of a keyed table, oldest first."""
+    marks, files = _file_system(spark, f"{table_dir}/batch_id=*/_SUCCESS")
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in files.globStatus(marks) or [])
+
+
+def _upsert(table_dir: str, keys: list[str], fixed: DataFrame | None = None):
+    """Batch writer for a table with one row a key, of which a batch brings the changed ones.
+
+    Rows of ``fixed`` are always part of the table, unchanged; batches never touch their keys.
+    The version before the last stays, for a replayed batch and for readers; older ones that
+    this run wrote are removed."""
+    table_dir, written = table_dir.rstrip("/"), []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        rows = batch.withColumn("_new", F.lit(True))
+        before = [v for v in _versions(spark, table_dir) if v < batch_id]
+        if before:
+            rows = rows.unionByName(spark.read.parquet(f"{table_dir}/batch_id={before[-1]}").withColumn("_new", F.lit(False)))
+        if fixed is not None:
+            rows = rows.dropna(subset=keys).join(fixed.select(*keys), keys, "left_anti")
+        values = [c for c in batch.columns if c not in keys]
+        table = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_r")).select(*keys, "_r.*")
+        if fixed is not None:
+            table = fixed.unionByName(table)
+        table.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            old, files = _file_system(spark, f"{table_dir}/batch_id={written.pop(0)}")
+            files.delete(old, True)
     return write
 
 
+def _read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
+    table_dir = table_dir.rstrip("/")
+    return spark.read.parquet(f"{table_dir}/batch_id={_versions(spark, table_dir)[-1]}")
+
+
 def _start(df: DataFrame, writer, checkpoint_dir: str, output_mode: str, available_now: bool,
            name: str) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir) \
@@ -50,13 +89,6 @@ def _start(df: DataFrame, writer, checkpoint_dir: str, output_mode: str, availab
     return w.start()
 
 
-def _latest_per_key(table_dir: str, spark: SparkSession, keys: list[str]) -> DataFrame:
-    df = spark.read.parquet(table_dir)
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
 # ------------------------------------------------------------------ panel upsert
 
 def start_panel_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -70,12 +102,11 @@ def start_panel_upsert(spark: SparkSession, source_dir: str, table_dir: str, che
     packed = F.struct(*[F.col(c) for c in (*_DELIVERY_ORDER, *others)])
     agg = src.groupBy(*KEY).agg(F.max(packed).alias("_d"), F.count(F.lit(1)).alias("deliveries"))
     out = agg.select(*KEY, *[F.col(f"_d.{c}").alias(c) for c in PANEL_OUTPUT if c not in KEY], "deliveries")
-    return _start(out, _batch_writer(table_dir), checkpoint_dir, "update", available_now, "panel_upsert")
+    return _start(out, _upsert(table_dir, list(KEY)), checkpoint_dir, "update", available_now, "panel_upsert")
 
 
 def read_panel_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = _latest_per_key(table_dir, spark, list(KEY))
-    return df.select(*PANEL_OUTPUT, "deliveries")
+    return _read_keyed(spark, table_dir).select(*PANEL_OUTPUT, "deliveries")
 
 
 # ------------------------------------------------------------------ checkpoints
@@ -86,8 +117,7 @@ def start_checkpoints(spark: SparkSession, source_dir: str, table_dir: str, chec
     (doc_id, page_number, text hash)."""
     src = _stream(spark, source_dir, max_files).where(F.col("text").isNotNull())
     src = src.withColumn("_th", F.sha2("text", 256)).dropDuplicates(["doc_id", "page_number", "_th"])
-    lines = TX.page_lines(src.drop("_th"))
-    out = TX.checkpoints_from_lines(lines)
+    out = TX.checkpoints_from_lines(TX.split_lines(src))
     w = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
          .option("path", table_dir).queryName("checkpoints"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -127,25 +157,25 @@ def read_archive_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ recommendations
 
-def start_recommendations(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep, per recommended dataset name, its first item in (received_at, rec_id,
-    position) order, whatever the arrival order."""
+def start_recommendations(spark: SparkSession, source_dir: str, registry: DataFrame, table_dir: str,
+                          checkpoint_dir: str, max_files: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Write the registry with one more row, 'rejected_or_pending', for each newly recommended name.
+
+    A name takes its first item in (received_at, rec_id, position) order, whatever the arrival
+    order. Rows of the starting ``registry`` stay as they are; names are case-sensitive."""
     items = recommended_items(_stream(spark, source_dir, max_files))
     items = items.where(F.col("name").isNotNull() & (F.col("name") != ""))
     first = items.groupBy("name").agg(F.min(F.struct(
         F.struct("received_at", "rec_id", "item_index").alias("o"),
         F.get("suggested_sources", 0).alias("source_url"),
         F.coalesce("join_keys", F.array().cast("array<string>")).alias("join_keys"))).alias("_f"))
-    out = first.select("name", F.col("_f.source_url").alias("source_url"), F.col("_f.join_keys").alias("join_keys"))
-    return _start(out, _batch_writer(table_dir), checkpoint_dir, "update", available_now, "recommendations")
-
-
-def read_registry(spark: SparkSession, table_dir: str, registry: DataFrame) -> DataFrame:
-    """The starting registry plus the streamed new names (case-sensitive), status
-    'rejected_or_pending'."""
-    new = _latest_per_key(table_dir, spark, ["name"]).join(registry.select("name"), on="name", how="left_anti")
-    new = new.select("name", "source_url", "join_keys", F.lit(None).cast("timestamp").alias("approved_at"),
-                     F.lit("rejected_or_pending").alias("status"), F.lit(None).cast("string").alias("local_file"),
-                     F.lit(False).alias("allow_low_match_override"))
-    return registry.select(*REGISTRY_COLUMNS).unionByName(new)
+    out = first.select("name", "_f.source_url", "_f.join_keys", F.lit(None).cast("timestamp").alias("approved_at"),
+                       F.lit("rejected_or_pending").alias("status"), F.lit(None).cast("string").alias("local_file"),
+                       F.lit(False).alias("allow_low_match_override"))
+    writer = _upsert(table_dir, ["name"], registry.select(*REGISTRY_COLUMNS))
+    return _start(out, writer, checkpoint_dir, "update", available_now, "recommendations")
+
+
+def read_registry(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _read_keyed(spark, table_dir).select(*REGISTRY_COLUMNS)
