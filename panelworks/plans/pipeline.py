@@ -25,6 +25,9 @@ from ..sources.tables import read_panel, read_table
 
 log = logging.getLogger(__name__)
 
+#: Dated checkpoints that the report lists.
+REPORT_CHECKPOINTS = 12
+
 
 def write_by_year(df: DataFrame, path: str) -> DataFrame:
     """Write a panel table partitioned by year and read it back (lineage cut)."""
@@ -183,8 +186,13 @@ def report_facts(spark: SparkSession, folder: str, config: RunConfig = RunConfig
     for r in QY.top_bottom(spark, folder, config.snapshot_year).collect():
         rows.append((f"{r['end']}_{r['metric']}", r["fips"], int(r["position"]),
                      f"{r['county']}: {r['value_text']}"))
-    for i, r in enumerate(warnings_merged(spark, folder, config).collect(), start=1):
-        rows.append(("warnings", r["source"], i, r["message"]))
+    first = QY.checkpoints(spark, folder).orderBy("doc_id", "page_number", "line_number", "match_index").limit(REPORT_CHECKPOINTS)
+    for i, r in enumerate(first.collect(), start=1):
+        rows.append(("checkpoints", r["checkpoint_name"], i, f"{r['date']}: {r['description']}"))
+    # Short documents all give the same text warning, so different messages are few.
+    warnings = warnings_merged(spark, folder, config).groupBy("source", "message").count().orderBy("source", "message")
+    for i, r in enumerate(warnings.collect(), start=1):
+        rows.append(("warnings", r["source"], i, r["message"] + (f" ({r['count']} times)" if r["count"] > 1 else "")))
     return L.facts(spark, rows)
 
 
