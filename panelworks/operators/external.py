@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -20,13 +21,15 @@ from pyspark.sql.types import DoubleType, FloatType
 from ..functions.columns import nan_to_null, normalize_county, pad_code, pad_text_code, prefix_for, slug
 from ..settings import MIN_MATCH_RATE
 from ..sources import archives as A
+from ..sources.files import FILE_TYPES, file_type, read_file
 from ..sources.tables import read_table
 
 FIPS_KEYS = ("fips", "year")
 NAME_KEYS = ("county_name_norm", "state", "year")
 KEY_POLICY_MESSAGE = "join keys must include either [fips, year] or [county_name_norm, state, year]"
 NO_FILE_MESSAGE = "No mapped local file"
-# Tables a registry entry may map to.
+UNREADABLE_MESSAGE = "file can't be read"
+# Tables a registry entry may map to. Any other entry with a slash is the path of a user's own file.
 MAPPED_TABLES = ("ext_housing", "ext_transit", "ext_labor", "ext_archives")
 
 
@@ -153,9 +156,14 @@ class ExternalSide:
     raw_keyed: DataFrame      # every row with its standard keys, before dedup
 
 
+def own_file(local_file: str | None) -> bool:
+    """Whether a registry entry names a file by its path instead of a delivered table."""
+    return local_file is not None and local_file not in MAPPED_TABLES and "/" in local_file
+
+
 def external_side(spark: SparkSession, folder: str, table: str, keys: tuple[str, ...],
                   parsed_archives: DataFrame | None = None) -> ExternalSide | None:
-    """Prepare one mapped table for joining on ``keys``; None when key columns are missing."""
+    """Prepare one mapped table or file for joining on ``keys``; None when key columns are missing."""
     if table == "ext_archives":
         parsed = parsed_archives if parsed_archives is not None else \
             A.parse_archives(read_table(spark, folder, "ext_archives"))
@@ -172,7 +180,7 @@ def external_side(spark: SparkSession, folder: str, table: str, keys: tuple[str,
                                         "broadband_share", "provider_count"),
                            keys, ["received_at", "archive_name", "line_number"])
         return ExternalSide(dedup.select(*keys, "broadband_share", "provider_count"), keyed)
-    raw = read_table(spark, folder, table)
+    raw = read_file(spark, table) if own_file(table) else read_table(spark, folder, table)
     if key_columns_present(raw, keys):
         return None
     keyed = nan_free(with_standard_keys(raw))
@@ -235,15 +243,26 @@ def plan_enrichment(spark: SparkSession, folder: str, panel: DataFrame, registry
                             "blocked_reason": KEY_POLICY_MESSAGE})
             continue
         keys = tuple(d["chosen_keys"].split(","))
-        if d["local_file"] not in MAPPED_TABLES:
+        own = own_file(d["local_file"])
+        if d["local_file"] not in MAPPED_TABLES and not own:
             blocked.append({**base, "local_file": None, "join_keys": d["chosen_keys"],
                             "blocked_reason": NO_FILE_MESSAGE})
             continue
-        side = external_side(spark, folder, d["local_file"], keys, parsed_archives)
+        if own and file_type(d["local_file"]) not in FILE_TYPES:
+            blocked.append({**base, "local_file": d["local_file"], "join_keys": d["chosen_keys"],
+                            "blocked_reason": f"unsupported file type: {file_type(d['local_file']) or 'none'}"})
+            continue
+        try:
+            side = external_side(spark, folder, d["local_file"], keys, parsed_archives)
+        except AnalysisException as error:
+            if not own:
+                raise
+            blocked.append({**base, "local_file": d["local_file"], "join_keys": d["chosen_keys"],
+                            "blocked_reason": f"{UNREADABLE_MESSAGE}: {error.getCondition() or 'unknown reason'}"})
+            continue
         if side is None:
-            raw_cols = read_table(spark, folder, d["local_file"]).columns \
-                if d["local_file"] != "ext_archives" else ["GEO id2", "Year", "broadband_share",
-                                                          "provider_count"]
+            raw_cols = ["GEO id2", "Year", "broadband_share", "provider_count"] if d["local_file"] == "ext_archives" else \
+                (read_file(spark, d["local_file"]) if own else read_table(spark, folder, d["local_file"])).columns
             probe = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in raw_cols))
             missing = key_columns_present(probe, keys)
             blocked.append({**base, "local_file": d["local_file"], "join_keys": d["chosen_keys"],

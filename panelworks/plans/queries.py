@@ -22,16 +22,21 @@ from ..operators import features as FE
 from ..operators import clustering as CL
 from ..operators import peers as PR
 from ..operators import anomalies as AN
+from ..operators import audit_history as AH
 from ..operators import drivers as DR
 from ..session import work_path, work_root
 from pyspark.sql import functions as F
 from ..functions.columns import prefix_for
 from ..sources import archives as A
+from ..sources import panel_files as PF
 from ..settings import LOW_TEXT_WARNING, SNAPSHOT_YEAR
 from ..sources.tables import read_panel, read_table
 
 log = logging.getLogger(__name__)
 
+#: Time that an audit run is recorded under unless given.
+DEFAULT_RUN_AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def prepare_panel_table(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_panel(spark, folder)
@@ -95,6 +100,32 @@ def rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return R.rank_changes(read_panel(spark, folder))
 
 
+def pareto_frontier_by_state(spark: SparkSession, folder: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
+    """Whether each area lies on its own state's Pareto frontier of both shares."""
+    return R.pareto_frontier_by_state(R.snapshot(read_panel(spark, folder), year, ["state", "county", "poverty_households"]))
+
+
+def panel_lowess_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Both shares of each area over the window years, with their smoothed series."""
+    return T.lowess_trends(read_panel(spark, folder))
+
+
+def load_panel_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The panel from CSV files under ``path``, without rows that can't be used.
+
+    Those are written to ``<out>/quarantine`` with the reason and the delivered text."""
+    out = out or work_path(spark, "panel-files")
+    PF.typed_panel(spark, path).write.parquet(f"{out}/delivered")
+    delivered = spark.read.parquet(f"{out}/delivered")
+    delivered.where("reason IS NOT NULL").select("reason", "delivered").write.parquet(f"{out}/quarantine")
+    reasons = spark.read.parquet(f"{out}/quarantine").groupBy("reason").count().collect()  # one a column at most
+    if any(r["reason"] == PF.CODE_REASON for r in reasons):
+        log.warning(PF.CODE_WARNING)
+    for r in reasons:
+        log.warning("%d rows set apart in %s/quarantine: %s", r["count"], out, r["reason"])
+    return delivered.where("reason IS NULL").drop("reason", "delivered")
+
+
 def top_bottom(spark: SparkSession, folder: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
     return R.top_bottom(R.snapshot(read_panel(spark, folder), year))
 
@@ -170,6 +201,39 @@ def join_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit
 
 
+def join_audit_history(spark: SparkSession, folder: str, run_at: dt.datetime = DEFAULT_RUN_AT,
+                       out: str | None = None) -> DataFrame:
+    """This run's join audit added to the stored history, and where datasets started or stopped passing."""
+    path = out or work_path(spark, "audit_log")
+    AH.with_run(read_table(spark, folder, "audit_log"), join_audit(spark, folder), run_at).write.parquet(path)
+    return AH.gate_changes(spark.read.parquet(path))
+
+
+def enriched_with(spark: SparkSession, folder: str, registry: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(panel, audit)``: the panel with every dataset of ``registry`` that passes its checks, written by year to ``out``.
+
+    Each blocked dataset gives one warning."""
+    base = P.prepared_panel(read_panel(spark, folder))
+    plan = X.plan_enrichment(spark, folder, base, registry)
+    X.apply_enrichment(base, plan).write.partitionBy("year").parquet(out)
+    for row in X.blocked_warnings(plan.audit).collect():  # at most one a registered dataset
+        log.warning(row["message"])
+    return spark.read.parquet(out), plan.audit
+
+
+def approval_cycle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Recommendations merged into the registry, decisions applied, the panel enriched with what is approved.
+
+    Writes ``registry`` and ``enriched_panel`` under ``out_dir`` and returns the audit of each approved dataset."""
+    out = out_dir or work_path(spark, "approval-cycle")
+    merged = registry_upsert(spark, folder, f"{out}/merged_registry")
+    registry = _registry_written(spark, RG.apply_decisions(merged, read_table(spark, folder, "registry_decisions")),
+                                 f"{out}/registry")
+    _, audit = enriched_with(spark, folder, registry, f"{out}/enriched_panel")
+    return audit.join(registry.select(F.col("name").alias("dataset_name"), "approved_at"), on="dataset_name").select(
+        "dataset_name", "approved_at", "rows_external", "matched_rows", "match_rate", "blocked_reason", "join_outcome")
+
+
 def enrich_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared panel with every approved dataset that passes its checks."""
     registry = read_table(spark, folder, "dataset_registry")
@@ -302,6 +366,13 @@ def cluster_assignments(spark: SparkSession, folder: str, fitted: CL.Fitted | No
         lab.alias("cluster"))
 
 
+def cluster_profiles(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
+    """Members and mean raw features of each cluster of the chosen model."""
+    members = cluster_assignments(spark, folder, fitted).select("fips", "algorithm", "k", "cluster")
+    return _features(spark, folder).join(members, on="fips").groupBy("algorithm", "k", "cluster").agg(
+        F.count("*").alias("areas"), *[F.avg(c).alias(f"mean_{c}") for c in FE.FEATURES])
+
+
 def cluster_distance(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
     """First two principal-component scores and distance to the cluster centre in that plane."""
     z, _, labelled, chosen = fitted or clustered(spark, folder)

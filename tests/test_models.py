@@ -1,5 +1,7 @@
 """Model operators against independent NumPy computations on small inputs."""
 
+from decimal import Decimal, localcontext
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -214,6 +216,38 @@ def test_lowess_matches_weighted_least_squares(seed):
     assert TR.lowess_fit(x, y)[-1] == pytest.approx(lowess_oracle(x, y)[-1], abs=1e-9)
 
 
+def precise_smooth(years, values):
+    """The same fit for one series, in decimals of 50 digits."""
+    with localcontext() as context:
+        context.prec = 50
+        x, y = [Decimal(int(v)) for v in years], [Decimal(float(v)) for v in values]
+        factor, fit = [Decimal(1)] * 5, []
+        for _ in range(4):
+            fit = []
+            for at, own in zip(x, y):
+                far = sorted(abs(v - at) for v in x)[3]
+                w = [max(1 - (abs(v - at) / far) ** 3, Decimal(0)) ** 3 * f for v, f in zip(x, factor)]
+                if sum(v > 0 for v in w) < 2:
+                    fit.append(own)
+                    continue
+                mx, my = (sum(a * b for a, b in zip(w, side)) / sum(w) for side in (x, y))
+                slope = sum(a * (b - mx) * (c - my) for a, b, c in zip(w, x, y)) / sum(a * (b - mx) ** 2 for a, b in zip(w, x))
+                fit.append(my + slope * (at - mx))
+            off = [r if r >= Decimal("1e-12") else Decimal(0) for r in (abs(a - b) for a, b in zip(y, fit))]
+            reach = 6 * sorted(off)[2]
+            factor = [max(1 - (r / reach) ** 2, Decimal(0)) ** 2 if reach else Decimal(r == 0) for r in off]
+        return [float(v) for v in fit]
+
+
+def test_smoothed_series_match_precise_fits():
+    years, rng = np.array([2018, 2019, 2021, 2022, 2023]), np.random.default_rng(3)
+    values = np.vstack([rng.random((300, 5)), rng.integers(0, 3, (100, 5)) / 4])
+    for row, fit in zip(values, TR.smoothed_series(years, values)):
+        np.testing.assert_allclose(fit, precise_smooth(years, row), atol=1e-9)
+    line = 0.1 + 0.02 * (years - 2018)
+    np.testing.assert_allclose(TR.smoothed_series(years, np.array([line]))[0], line, atol=1e-12)
+
+
 def test_lowess_edge_rules():
     assert TR.lowess_latest_value([2022, 2023], [0.1, 0.2]) == 0.2
     assert TR.lowess_latest_value([2021, 2022, 2023], [0.1, 0.2, None]) is None
