@@ -93,15 +93,14 @@ class Network:
             output[-1] += error
             back = error * self.output[:-1] * (pooled > 0)
             bias += back
-            for f in np.flatnonzero(back):
-                group, column = divmod(int(f), FILTERS)
-                for k in range(WIDTHS[group]):
-                    at = int(where[f]) + k
-                    filters[group][k, :, column] += back[f] * words[at]
-                    if at < len(rows):
-                        change = back[f] * self.filters[group][k, :, column]
-                        embedding[rows[at, 0]] += change
-                        embedding[rows[at, 1]] += change
+            for group, width in enumerate(WIDTHS):
+                mine = slice(group * FILTERS, (group + 1) * FILTERS)
+                pull, at = back[mine], where[mine]
+                for k in range(width):
+                    filters[group][k] += words[at + k].T * pull
+                    change, inside = (self.filters[group][k] * pull).T, at + k < len(rows)
+                    for column in (0, 1):
+                        np.add.at(embedding, rows[at[inside] + k, column], change[inside])
         return out
 
     def parameters(self) -> list[np.ndarray]:
