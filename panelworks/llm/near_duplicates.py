@@ -4,15 +4,16 @@ A document is the set of its five-word shingles. In each of several independent
 trees, a document walks down a path chosen by its smallest shingle hashes: two
 documents with similarity s take the same branch with probability s. A node that
 holds few documents is compared exhaustively on the full sets; a larger one
-branches again. Repeating the trees brings the recall of a link to
-``1 - (1 - s^depth)^trees``; at s = 0.85 that is over 0.9999 for nodes at the
-first branching, where nearly all documents end.
+branches again. Documents of nodes that are still large after the last branching
+are joined exactly, on their rarest shingles. So a link is only missed if its
+documents part in every tree: its recall is at least ``1 - (1 - s^depth)^trees``,
+over 0.9999 at s = 0.85.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -27,12 +28,14 @@ from panelworks.llm.text import distinct, gram_hashes, mix, signed, stored, text
 WIDTH = 5
 SIMILARITY_PERCENT = 85
 TREES = 10
-DEPTH = 8
+DEPTH = 2
 #: A node of at most so many different documents is compared exhaustively.
 NODE = 1500
 
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _COLUMNS = 1 << 13
+#: Shingles are counted by so many last values of their hashes.
+_SLOTS = 1 << 20
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -98,14 +101,15 @@ def _links(node: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[found], "b": ids[least[found]]})
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``(node, doc_id)`` of all nodes to compare, each of about ``NODE`` documents at most.
 
     Goes down the trees level by level, with the documents of nodes that are still large.
+    Those left after the last level are also returned by themselves, as ``doc_id``.
     """
     rows = sets.select("doc_id", F.explode(F.expr(
         f"transform(sequence(0, {TREES - 1}), t -> slice(path, int(t * {DEPTH} + 1), {DEPTH}))")).alias("path"))
-    found = []
+    found, left = [], None
     for level in range(DEPTH):
         rows = rows.withColumn("node", F.col("path")[level])
         sizes = stored(rows.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
@@ -116,17 +120,99 @@ def _nodes(sets: DataFrame) -> DataFrame:
         large = sizes.where(f"n > {NODE}")
         if large.isEmpty():
             break
+        rows = stored(rows.join(large.select("node", "n"), "node").select("doc_id", "path", "node", "n"), "large-nodes")
         if level < DEPTH - 1:
-            rows = stored(rows.join(large.select("node"), "node").select("doc_id", "path"), "large-nodes")
+            rows = rows.select("doc_id", "path")
             continue
-        # What is still large after the last branching holds documents that are alike throughout:
-        # it is dealt out in blocks that all share one of its documents.
+        # Blocks that share one document, dealt anew in each tree, gather groups that are alike
+        # throughout; only links between the groups are left for the join on rare shingles.
+        left = rows.select("doc_id").distinct()
         blocks = F.ceil(F.col("n") / NODE)
-        found.append(rows.join(large.select("node", "n"), "node").select(
-            F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), blocks)).alias("node"), "doc_id"))
+        found.append(rows.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), blocks)).alias("node"), "doc_id"))
         found.append(large.select("pivot", "node", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")).select(
             F.xxhash64("node", "block").alias("node"), F.col("pivot").alias("doc_id")))
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found), left
+
+
+def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Without the texts that only share the document's id."""
+    for batch in batches:
+        own = [set_key(shingle_set(t)) == k for t, k in zip(texts(batch["text"]), batch["set_key"].to_pylist(), strict=True)]
+        yield batch.select(["doc_id", "component", "text"]).filter(pa.array(own, pa.bool_()))
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(_SLOTS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of documents with a shingle in each slot."""
+    counts = np.zeros(_SLOTS, dtype=np.int64)
+    for batch in batches:
+        for text in texts(batch["text"]):
+            counts[_slots(shingle_set(text))] += 1
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each document, as many as a linked one can lack and one more.
+
+    ``rest`` is the number of shingles from this one on, in the common order.
+    """
+    for batch in batches:
+        rare, sizes = [np.empty(0, np.uint64)], []
+        for text in texts(batch["text"]):
+            shingles = shingle_set(text)
+            shingles = shingles[np.lexsort((shingles, counts[_slots(shingles)]))]
+            sizes.append(len(shingles))
+            rare.append(shingles[:len(shingles) * (100 - SIMILARITY_PERCENT) // 100 + 1])
+        lengths = np.array([len(r) for r in rare[1:]], dtype=np.int64)
+        each, n = np.repeat(np.arange(len(sizes)), lengths), np.repeat(np.array(sizes, dtype=np.int64), lengths)
+        place = np.arange(len(each)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(signed(np.concatenate(rare))), batch["doc_id"].take(pa.array(each)), batch["component"].take(pa.array(each)),
+             pa.array(n), pa.array(n - place)], names=["shingle", "doc_id", "component", "n", "rest"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose full sets are similar enough."""
+    for batch in batches:
+        linked = []
+        for a, b in zip(texts(batch["text_a"]), texts(batch["text_b"]), strict=True):
+            a, b = shingle_set(a), shingle_set(b)
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            linked.append(100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _links_between(groups: DataFrame) -> DataFrame:
+    """All links ``(a, b)`` between different components of ``groups(doc_id, component, text)``.
+
+    With shingles in one order for all, rare ones first, two documents can only be linked if
+    enough shingles follow the first one they share. Common shingles come too late for that,
+    unless the documents have little else.
+    """
+    counts = np.zeros(_SLOTS, dtype=np.int64)
+    seen = groups.select("text").mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts[seen["slot"]] = seen["n"]
+    rare = stored(groups.mapInArrow(partial(_rarest, counts=counts),
+                                    "shingle long, doc_id long, component long, n long, rest long"), "rare-shingles")
+    # Of two linked documents, the one with fewer shingles has the shared one among its very first.
+    early = F.expr(f"{100 + SIMILARITY_PERCENT} * rest >= {2 * SIMILARITY_PERCENT} * n")
+    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(early).alias("early"),
+                                         F.mode("component", True).alias("usual")).where("low < high and early")
+    rare = stored(rare.join(shared.select("shingle", "usual"), "shingle").withColumn("usual", F.expr("component = usual")),
+                  "shared-shingles")
+    # Documents of a shingle's usual component meet only those of other components.
+    a = rare.where(early).select("shingle", F.col("usual").alias("side"), *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "rest")])
+    b = rare.withColumn("side", F.explode(F.expr("if(usual, array(false), array(false, true))")))
+    pairs = a.join(b, ["shingle", "side"]).where(
+        f"component <> component_a and {100 + SIMILARITY_PERCENT} * least(rest, rest_a) >= {SIMILARITY_PERCENT} * (n + n_a)")
+    pairs = pairs.select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.mapInArrow(_similar, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -147,9 +233,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = rows.where("doc_id is not null and set_key is not null")
     sets = named.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     whole = named.join(sets.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"])
-    nodes = stored(_nodes(whole), "nodes").join(whole.select("doc_id", "set_key"), "doc_id")
+    nodes, left = _nodes(whole)
+    nodes = stored(nodes, "nodes").join(whole.select("doc_id", "set_key"), "doc_id")
     links = nodes.join(docs, "doc_id").groupBy("node").applyInPandas(_links, "a long, b long")
-    near = connected_components(links).select(F.col("id").alias("first_id"), "component")
+    near = connected_components(links)
+    if left is not None:
+        known = left.join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        groups = known.join(whole.select("doc_id", "set_key"), "doc_id").join(docs, "doc_id").mapInArrow(
+            _own_texts, "doc_id long, component long, text string")
+        between = _links_between(stored(groups, "large-node-texts"))
+        near = connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(between))
+    near = near.select(F.col("id").alias("first_id"), "component")
     groups = sets.join(near, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -60,6 +60,23 @@ def test_large_nodes_branch_and_are_dealt_in_blocks(spark, texts, monkeypatch):
     assert {r[0]: r[2] for r in run(spark, texts.items())} == low
 
 
+def test_links_among_many_alike_documents(spark, monkeypatch):
+    monkeypatch.setattr(N, "NODE", 20)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    form, rows = [word() for _ in range(200)], []
+    for _ in range(60):  # a filled-in form, and a copy of it with one more word changed
+        filled = form[:170] + [word() for _ in range(30)]
+        changed = list(filled)
+        changed[rng.choice([20, 60, 100, 140])] = word()
+        changed[185] = word()
+        rows += [" ".join(filled), " ".join(changed)]
+    rng.shuffle(rows)
+    low = expected(dict(enumerate(rows)))
+    assert len(set(low.values())) == 60
+    assert {r[0]: r[2] for r in run(spark, enumerate(rows))} == low
+
+
 def test_odd_rows(spark):
     rows = [(5, "A b c"), (3, "a  B\nc"), (4, "a b d"), (6, None), (7, ""), (8, " \n "), (9, "a b c"), (9, "a b c"),
             (None, "a b c"), (10, "x " * 50_000)]
