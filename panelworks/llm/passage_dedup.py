@@ -5,7 +5,8 @@ wherever it stands, so texts are cut into stretches of windows with a common anc
 equal anchors meet in one shard. Stretches that are equal throughout are settled by a
 grouped minimum. The different ones that share an anchor are put into a full-text index
 for each shard, and their windows are searched in it backwards; each search yields all
-places of a passage and with them its first document.
+places of a passage and with them its first document. A stretch that its first document
+holds several times is searched once, and what is found holds for all its places.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def _first_documents(rows: pd.DataFrame) -> pd.DataFrame:
     new = np.flatnonzero(later & np.concatenate([[True], ~later[:-1] | (stretch[1:] != stretch[:-1])]))
     end = np.flatnonzero(later & np.concatenate([~later[1:] | (stretch[1:] != stretch[:-1]), [True]]))
     at = stretch[new]
-    return pd.DataFrame({"doc_id": ids[at], "mark": rows["mark"].to_numpy()[at],
+    return pd.DataFrame({"doc_id": ids[at], "mark": rows["mark"].to_numpy()[at], "stretch": rows["start"].to_numpy()[at],
                          "start": rows["start"].to_numpy()[at] + inside[new], "n": end - new + 1})
 
 
@@ -133,7 +134,8 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             starts += range(start, start + n)
         each = pa.array(each, pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), batch["doc_id"].take(each), batch["mark"].take(each),
-                                          pa.array(starts, pa.int32())], names=["window", "doc_id", "mark", "start"])
+                                          batch["start"].take(each), pa.array(starts, pa.int32())],
+                                         names=["window", "doc_id", "mark", "stretch", "start"])
 
 
 def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,10 +161,16 @@ def repeated_windows(docs: DataFrame, shard: int = SHARD) -> DataFrame:
     cut = stored(docs.select("doc_id", "mark", "text").mapInArrow(
         _cut, "anchor long, whole long, doc_id long, mark long, start int, n int"), "stretches")
     place = F.struct("doc_id", "mark", "start", "n")
-    equal = cut.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    equal = cut.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"),
+                                                F.count("*").alias("places"))
     equal = stored(equal, "different-stretches")
-    copied = equal.where("first.doc_id < last").select("anchor", "whole", F.col("first.doc_id").alias("first_id"))
-    copies = cut.join(copied, ["anchor", "whole"]).where("doc_id > first_id").select("doc_id", "mark", "start", "n")
+    others = stored(cut.join(equal.where("places > 1").select("anchor", "whole", "first"), ["anchor", "whole"]).where(
+        "doc_id > first.doc_id or mark <> first.mark or start <> first.start").select(
+        "doc_id", "mark", "start", "n", F.expr("if(doc_id = first.doc_id, first, null)").alias("first")), "other-places")
+    copies = others.where("first is null").select("doc_id", "mark", "start", "n")
+    again = others.where("first is not null").select(
+        "doc_id", F.col("first.mark").alias("mark"), F.col("first.start").alias("stretch"),
+        F.col("mark").alias("other_mark"), F.col("start").alias("other_start")).distinct()
 
     shared = equal.groupBy("anchor").agg(F.count("*").alias("different"), F.min("first.doc_id").alias("low"),
                                          F.max("first.doc_id").alias("high")).where("low < high")
@@ -174,12 +182,16 @@ def repeated_windows(docs: DataFrame, shard: int = SHARD) -> DataFrame:
     parts = stored(listed.join(docs, ["doc_id", "mark"]).select("doc_id", "mark", "listed", "text").mapInArrow(
         _texts_of, "shard long, doc_id long, mark long, start int, text string"), "stretch-texts")
     searched = parts.where("shard is not null").groupBy("shard").applyInPandas(
-        _first_documents, "doc_id long, mark long, start int, n int")
-    single = parts.where("shard is null").mapInArrow(_single_windows, "window binary, doc_id long, mark long, start int")
+        _first_documents, "doc_id long, mark long, stretch int, start int, n int")
+    single = parts.where("shard is null").mapInArrow(_single_windows, "window binary, doc_id long, mark long, stretch int, start int")
     first = single.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
         "first_id < last_id")
-    single = single.join(first, "window").where("doc_id > first_id").select("doc_id", "mark", "start", F.lit(1).alias("n"))
-    return copies.union(searched).union(single)
+    single = single.join(first, "window").where("doc_id > first_id").select(
+        "doc_id", "mark", "stretch", "start", F.lit(1).alias("n"))
+    found = stored(searched.union(single), "found-windows")
+    moved = found.join(again, ["doc_id", "mark", "stretch"]).select(
+        "doc_id", F.col("other_mark").alias("mark"), (F.col("start") - F.col("stretch") + F.col("other_start")).alias("start"), "n")
+    return copies.union(found.drop("stretch")).union(moved)
 
 
 def remove_repeated_passages(docs: DataFrame, shard: int = SHARD) -> DataFrame:

@@ -92,6 +92,20 @@ def test_passages_match_brute_force(spark, shard):
     assert {r[0]: tuple(r[1:]) for r in found} == without_passages(docs)
 
 
+@pytest.mark.parametrize("shard", [8000, 1])
+def test_passages_go_from_all_places_in_a_document(spark, shard):
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    paragraph = words("p", 300)
+    rows = [(3, words("a", 20) + paragraph[120:175] + words("b", 20)), (5, paragraph + words("c", 9) + paragraph + words("d", 4)),
+            (5, words("e", 30) + paragraph)]
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = remove_repeated_passages(frame, shard).select("row.doc_id", "kept_text", "n_removed").collect()
+    left = paragraph[:120] + paragraph[175:]
+    assert sorted(map(tuple, found)) == sorted([
+        (3, " ".join(rows[0][1]), 0), (5, " ".join(left + words("c", 9) + left + words("d", 4)), 110),
+        (5, " ".join(words("e", 30) + left), 55)])
+
+
 def test_odd_rows_of_passages(spark):
     long = " ".join(f"w{k}" for k in range(60))
     frame = spark.createDataFrame([(None, long, 1), (2, long, 1), (2, long, 1), (3, long, 1), (4, None, 1), (5, " a\n", 1)],
