@@ -1,8 +1,8 @@
-"""The text operators applied to the tables of a folder.
+"""The operators over texts and embeddings applied to the tables of a folder.
 
-Each function takes the session and a folder with ``documents``, ``labels`` and
-``benchmark`` tables, runs one operator over all documents and returns its result with
-digests in place of texts and span lists, so that results of two runs compare easily.
+Each function takes the session and a folder with ``documents``, ``labels``, ``benchmark``
+and ``embeddings`` tables, runs one operator over all rows and returns its result with
+digests in place of texts, span lists and ids, so that results of two runs compare easily.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from panelworks.llm.passage_dedup import remove_repeated_passages
 from panelworks.llm.quality import quality_rules
 from panelworks.llm.secrets import secret_spans
 from panelworks.llm.token_counts import token_counts
+from panelworks.llm.token_files import read_token_ids, write_token_ids
 from panelworks.llm.toxicity import toxicity
+from panelworks.llm.whitening import whitened
+from panelworks.session import work_path
 
 FOLDS = 5
 
@@ -92,3 +95,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under the byte-level vocabulary of ``TOKENIZER_DIR``."""
     return token_counts(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    return whitened(_table(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and digest of each document's token ids, read back from the files they were written to."""
+    files = work_path(spark, "token-ids")
+    write_token_ids(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files)
+    return read_token_ids(spark, files).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelworks.session import work_path
 
@@ -108,3 +110,24 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = work_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+#: Tasks' sums that are added up in one group.
+ADDED = 32
+
+
+def added_up(parts: DataFrame, kind: type = float) -> np.ndarray | None:
+    """Sum of the arrays in ``parts(sums)``, each an array's bytes; None if there is none.
+
+    Groups of ``ADDED`` tasks are added up level by level, so neither a task nor the
+    driver gets more arrays than that. The order is fixed: a rerun gives the same digits.
+    """
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        arrays = [np.frombuffer(x, kind) for x in rows.sort_values("part")["sums"]]
+        return pd.DataFrame({"part": [rows["part"].iloc[0] // ADDED], "sums": [sum(arrays).tobytes()]})
+
+    parts = stored(parts.select(F.spark_partition_id().cast("long").alias("part"), "sums"), "sums")
+    while parts.count() > ADDED:
+        parts = stored(parts.groupBy(F.floor(F.col("part") / ADDED)).applyInPandas(add, "part long, sums binary"), "sums")
+    arrays = [np.frombuffer(r["sums"], kind) for r in parts.orderBy("part").collect()]
+    return sum(arrays) if arrays else None
