@@ -24,15 +24,17 @@ from tokenizers import Tokenizer
 
 from panelworks.llm.id_coder import decode, encode
 from panelworks.llm.text import texts
+from panelworks.llm.token_counts import byte_letters
 
 #: Ids after which a frame is closed.
-FRAME = 1 << 23
+FRAME = 1 << 22
 #: White space of the vocabulary's own splitting. It never merges a character with a space after it,
 #: so a text falls into pieces that are encoded one by one, whatever stands around them.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Words of Latin letters are pieces without the punctuation after them, so that fewer pieces differ.
+PIECES = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[,.;:!?])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Pieces that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 FRAMES = "shard int, frame int, n_ids long, doc_ids array<long>, lengths array<long>, vocabulary int, length int, blocks array<binary>"
 
@@ -43,16 +45,21 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
+        self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}i", *ids)
+    def ids(self, text: str) -> bytes:
+        """Ids by the library alone."""
+        if text[text[:1] == " ":].isalpha():  # one word, which only has to be merged
+            found = [t.id for t in self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.letters))]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}i", *found)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit numbers."""
         if any(s in text for s in self.special):
-            return self._ids(text)
+            return self.ids(text)
         pieces = PIECES.findall(text)
         found = list(map(self.known.get, pieces))
         if None in found:
@@ -62,7 +69,7 @@ class Encoder:
                 if found[k] is None:
                     ids = self.known.get(piece)
                     if ids is None:
-                        ids = self.known[piece] = self._ids(piece)
+                        ids = self.known[piece] = self.ids(piece)
                     found[k] = ids
         return b"".join(found)
 
