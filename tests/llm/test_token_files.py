@@ -51,9 +51,11 @@ def test_ranges_cover_the_vocabulary():
 def test_pieces_encode_like_whole_texts():
     with open(VOCABULARY, encoding="utf-8") as file:
         encoder = T.Encoder(file.read())
-    odd = ["", " ", "a\n b", "a \n b  c\t", "it's  ok,\r\n\r\nyes", "x<|endoftext|> y", "\x1c \x85 a\x85b", "  é  　ж 12 3", "\U0001f600  x "]
+    odd = ["", " ", "a\n b", "a \n b  c\t", "it's  ok,\r\n\r\nyes", "x<|endoftext|> y", "\x1c \x85 a\x85b", "\u2003\u00e9 \u3000\u0436 12",
+           "\U0001f600\u2003 x ", "word, W\u00f6rter; x.y ,a \u00bd,5 \u01c5a. \u02b0b", " a", "a", "\u00aa\u00ba."]
     for text in [*odd, "".join(odd)]:
-        assert encoder.encode(text) == encoder._ids(text)
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), dtype="<i4").tolist() == ids
 
 
 def test_token_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
