@@ -9,7 +9,7 @@ Everything is a Spark SQL expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Patterns by kind, in the order in which ties are listed, with the least length of their last part.
@@ -21,29 +21,22 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least entropy, in bits a character, of a window of 20 by the class of its string.
 ENTROPY = {"hexadecimal": 3.0, "letters and digits": 3.7, "with signs": 3.7}
-#: Candidates that are no secrets: identifiers in the common form with hyphens, rulers, paths and plain words.
+#: Candidates that are no secrets: identifiers in the common form with hyphens, plain words, rulers and stand-ins.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[^0-9]*$", r"^[0-9=_+/-]*$",
-           r"^(/?[a-z_-]+)+(/[0-9]*)*$", r"(?i)example|placeholder|changeme|x{6}")
+           r"(?i)example|placeholder|changeme|x{6}")
+#: Paths are none either: parts in small letters, then parts in digits. Only the latter may be empty.
+PATH, NO_PATH = r"^[a-z_/-]*[a-z_-](/[0-9/]*)?$", "//[a-z_-]"
+#: Characters by which a long candidate advances from one piece to the next.
+PIECE = 128
 
 
-def _spans(text: Column, kind: str, order: int, pattern: str) -> Column:
-    """All matches as (start, order, end, kind, part), counted in characters."""
+def _matches(text: Column, kind: str, order: int, pattern: str) -> Column:
+    """All matches in order, each with the number of characters between it and the one before."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    lengths = F.transform(F.arrays_zip(found.alias("found"), gaps.alias("gap")), lambda x: F.struct(
-        F.coalesce(F.length(x["gap"]), F.lit(0)).alias("gap"), x["found"].alias("found")))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,part:string>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-
-    def add(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.length(x["found"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                        x["found"].alias("part"))
-        return F.when(x["found"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
-
-    return F.when(F.size(found) == 0, empty).otherwise(F.aggregate(lengths, start, add, lambda s: s["spans"]))
+    between = F.split(text, pattern, -1)
+    pairs = F.filter(F.arrays_zip(found.alias("part"), between.alias("gap")), lambda x: x["part"].isNotNull())
+    return F.transform(pairs, lambda x, k: F.struct(
+        F.lit(order).alias("rank"), F.lit(kind).alias("kind"), k.alias("nth"), F.length(x["gap"]).alias("gap"), x["part"].alias("part")))
 
 
 def _highest_entropy(text: Column) -> Column:
@@ -69,10 +62,19 @@ def _highest_entropy(text: Column) -> Column:
 def _random(text: Column) -> Column:
     least = F.when(text.rlike("^[0-9a-fA-F]+$"), ENTROPY["hexadecimal"]).when(
         text.rlike("^[A-Za-z0-9]+$"), ENTROPY["letters and digits"]).otherwise(ENTROPY["with signs"])
-    allowed = text.rlike(ALLOWED[0])
-    for pattern in ALLOWED[1:]:
+    allowed = text.rlike(PATH) & ~text.rlike(NO_PATH)
+    for pattern in ALLOWED:
         allowed |= text.rlike(pattern)
-    return ~allowed & (_highest_entropy(text) >= least)
+    # Short overlapping pieces hold all windows, so that no step has to look through a long string.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+
+    def reaches(bits: Column) -> Column:
+        """Whether a window of any piece has that entropy. Few different characters can't give a high one."""
+        return F.exists(pieces, lambda p: (F.length(p) >= WINDOW) & (F.log2(F.size(F.array_distinct(F.split(p, "")))) >= bits - 0.001)
+                        & (_highest_entropy(p) >= bits))
+
+    # As a variable of its own, the least entropy is worked out once, not for every piece.
+    return ~allowed & F.exists(F.array(least), reaches)
 
 
 def _written(spans: Column) -> Column:
@@ -88,16 +90,31 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     exclusive, in order of start and then kind. A string found by a known form isn't
     listed again by entropy. A null or empty text has no spans. Rows are scanned one by
     one, so repeated rows, null ids and further columns make no difference.
+
+    The time grows in proportion to the text, however long it is and however many spans
+    it has: each match becomes a row, and its place comes from a running sum.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[
-        _spans(text, kind, k, pattern).alias(kind) for k, (kind, pattern) in enumerate(PATTERNS.items())],
-        _spans(text, "entropy", len(PATTERNS), CANDIDATE).alias("entropy"))
-    found = found.withColumn("assign", F.filter("assign", lambda s: F.length(
-        F.regexp_extract(s["part"], ASSIGN, 2)) >= LEAST_ASSIGNED))
-    found = found.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
-    found = found.withColumn("entropy", F.filter("entropy", lambda c: ~F.exists(
-        "base", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) & _random(c["part"])))
-    size = lambda c: F.size(c).cast("long").alias(f"n_{c}")
-    return found.select("doc_id", size("assign"), size("access"), size("hex"), F.sha2(_written(F.col("base")), 256).alias(
-        "base_sha256"), _written(F.array_sort(F.concat("base", "entropy"))).alias("spans"))
+    patterns = {**PATTERNS, "entropy": CANDIDATE}
+    matches = F.concat(*[_matches(text, kind, k, pattern) for k, (kind, pattern) in enumerate(patterns.items())])
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), matches.alias(
+        "matches")).select("row", "doc_id", F.explode_outer("matches").alias("match")).select("row", "doc_id", "match.*").repartition("row")
+    running = Window.partitionBy("row", "rank").orderBy("nth")
+    end = F.sum(F.col("gap") + F.length("part")).over(running)
+    spans = rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("part"))
+    short = (F.col("kind") == "assign") & (F.length(F.regexp_extract("part", ASSIGN, 2)) < LEAST_ASSIGNED)
+    known = (F.col("kind") != "entropy") & ~short
+    before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -1)
+    overlaps = (F.coalesce(F.max(F.when(known, F.col("end"))).over(before), F.lit(0)) > F.col("start")) | (
+        F.coalesce(F.min(F.when(known, F.col("start"))).over(after), F.col("end")) < F.col("end"))
+    spans = spans.withColumn("known", known).withColumn("overlaps", overlaps)
+    secret = F.when(F.col("kind") == "entropy", ~F.col("overlaps") & _random(F.col("part"))).otherwise(F.col("known"))
+    span = F.struct("start", "rank", "end", "kind")
+    listed = lambda which: F.array_sort(F.collect_list(F.when(which, span)))
+    size = lambda kind: F.count_if(F.col("known") & (F.col("kind") == kind)).alias(f"n_{kind}")
+    return spans.withColumn("secret", secret).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), *[size(kind) for kind in PATTERNS], listed(F.col("known")).alias("base"),
+        listed(F.col("secret")).alias("all")).select(
+        "doc_id", *[f"n_{kind}" for kind in PATTERNS], F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
+        _written(F.col("all")).alias("spans"))
