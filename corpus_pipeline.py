@@ -5,8 +5,8 @@ of each group, then documents that hold benchmark passages; what is left is mixe
 sources' target weights. Each stage reads what the one before it has written.
 
 Nulls and odd rows: a null text passes every stage up to the mix, which takes no empty
-documents. A row with a null ``doc_id`` is judged by its text alone, never as a copy.
-Further columns pass through unchanged.
+documents. A row with a null ``doc_id`` is judged by its text alone, never as a copy. Of
+rows that repeat both id and text, one stays. Further columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from panelworks.llm.queries import fold
 from panelworks.llm.text import stored
 from panelworks.llm.toxicity import toxicity
 
+#: Documents with at least this part of their shingles in common are near-duplicates.
+SIMILAR_PERCENT = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the threshold of their language."""
@@ -35,8 +38,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    found = near_duplicates(docs, SIMILAR_PERCENT)
+    dropped = found.where("not kept").select("doc_id").distinct()
+    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(dropped.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,12 +13,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.text import signed, stored, texts, word_hashes
+from panelworks.llm.text import added_up, signed, stored, texts, word_hashes
 
 STATES = 6
 ROUNDS = 5
@@ -149,7 +148,7 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 
 
 def train(sequences: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all ``sequences(symbols)``; the tasks' counts are added in groups first."""
+    """Baum-Welch over all ``sequences(symbols)``."""
     model, spark = Model.initial(symbols), sequences.sparkSession
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
@@ -161,16 +160,12 @@ def train(sequences: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
                     found = shared.value.run(_sequences(batch["symbols"]), count=True)[1]
                     total = found if total is None else total + found
             if total is not None:
-                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
 
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({"counts": [sum(np.frombuffer(x) for x in rows["counts"]).tobytes()]})
-
-        sums = sequences.select("symbols").mapInArrow(expect, "counts binary").groupBy(
-            F.spark_partition_id() % 16).applyInPandas(add, "counts binary").collect()
-        if not sums:
+        counts = added_up(sequences.select("symbols").mapInArrow(expect, "sums binary"))
+        if counts is None:
             break
-        model = Model.from_counts(sum(np.frombuffer(r["counts"]) for r in sums))
+        model = Model.from_counts(counts)
     return model
 
 

@@ -44,14 +44,14 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without(texts_: pd.Series, places: pd.Series) -> pd.Series:
-    """Texts without the lines that the windows beginning at ``places`` cover."""
+    """Texts without the lines with words at ``places``."""
     out = []
-    for text, starts in zip(texts_, places, strict=True):
-        if starts is None or text is None:
+    for text, gone in zip(texts_, places, strict=True):
+        if gone is None or text is None:
             out.append(text)
             continue
         lines, full = lines_with_words(text)
-        covered = {full[k] for start in starts for k in range(start, start + LINES)}
+        covered = {full[k] for k in gone}
         out.append("\n".join(line for k, line in enumerate(lines) if k not in covered))
     return pd.Series(out, dtype=object)
 
@@ -60,7 +60,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` with a shorter ``text`` and ``n_removed_lines`` as a last column.
 
     The first occurrence of a window is the one with the smallest ``doc_id`` and, in one
-    document, the first place; a null ``doc_id`` comes first. Lines count as equal when
+    document, the first place; a null ``doc_id`` comes first. Where a later occurrence
+    overlaps the first one of the same window, the lines they share stay. Lines count as equal when
     they differ only in white space at their ends. Blank lines are skipped when windows
     are formed and stay in the text. Texts of fewer than three lines with words, empty
     and null ones stay as they are. Rows that repeat both id and text count as one
@@ -74,10 +75,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "mark", "place")
     repeated = windows.groupBy("key").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
     later = windows.join(repeated.select("key", "first"), "key").where(~at.eqNullSafe(F.col("first")))
+    here = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
+    start = F.when(here, F.greatest("place", F.col("first.place") + LINES)).otherwise(F.col("place"))
+    covered = F.sequence(start, F.col("place") + LINES - 1)
     places = later.groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark")).agg(
-        F.collect_set("place").alias("_places"))
+        F.array_distinct(F.flatten(F.collect_set(covered))).alias("_places"))
     shorter = F.pandas_udf(_without, "string")
-    removed = F.size(F.array_distinct(F.flatten(F.transform("_places", lambda p: F.sequence(p, p + LINES - 1)))))
     return docs.join(places, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (mark == F.col("_mark")), "left").select(
         *[F.when(F.col("_places").isNull(), F.col("text")).otherwise(shorter("text", "_places")).alias("text") if c == "text"
-          else docs[c] for c in docs.columns], F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed_lines"))
+          else docs[c] for c in docs.columns], F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_removed_lines"))

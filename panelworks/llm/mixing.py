@@ -79,7 +79,7 @@ def _round(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """How often each row of ``docs(doc_id, text, source, ...)`` goes into the mix.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words wanted from
@@ -88,12 +88,12 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     Sources weigh 3, 1 and 2 in turn, in code-point order, a null source last. Null, empty
     and blank texts have no words and are never taken. Random choices depend on ids and
     sizes alone, so a rerun repeats them. Every row is rounded by itself, also where rows
-    repeat an id or lack one.
+    repeat an id or lack one. ``also`` names further columns to return.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                               size.alias("size")), "document-sizes")
+                               size.alias("size"), *also), "document-sizes")
     # One row a source: the weights need their order, the targets all their sizes.
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect(),
                      key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -105,7 +105,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     rows = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "source", "size", "source_size", "target", F.floor(rate).alias("copies"),
         ((rate - F.floor(rate)) * F.col("size")).alias("mass"), F.xxhash64("doc_id", "size").alias("order"),
-        F.pmod(F.xxhash64("doc_id"), "groups").alias("group"), F.lit(0).cast("long").alias("level"))
+        F.pmod(F.xxhash64("doc_id", "size"), "groups").alias("group"), F.lit(0).cast("long").alias("level"), *also)
     schema = rows.withColumn("open", F.lit(True)).schema
     done, groups, level = [], max((-(-r["n"] // GROUP) for r in sources), default=1), 0
     while True:
@@ -121,21 +121,23 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     copies = F.col("copies") + F.when(~F.col("open") & (F.col("mass") > 0), 1).otherwise(0)
     part = F.when(F.col("open"), F.round("mass")).otherwise(0).cast("long")
     return rows.select("doc_id", "size", "source_size", "target", (copies * F.col("size") + part).alias("taken"),
-                       copies.cast("long").alias("copies"), part.alias("part"))
+                       copies.cast("long").alias("copies"), part.alias("part"), *also)
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as the mix takes it, numbered by a last column ``copy``.
 
-    A cut copy holds the first words of its text, joined by one space. Rows that repeat an
-    id are taken alike; rows that aren't taken go. A column ``copy`` of ``docs`` gives way.
+    A cut copy holds the first words of its text, joined by one space. Rows that aren't taken
+    go. Each row counts by itself, also where rows repeat an id or lack one. Columns ``copy``
+    and ``_row`` of ``docs`` give way.
     """
-    docs = docs.drop("copy")
-    mix = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").alias("_copies"), F.max("part").alias("_part")).where("_copies + _part > 0")
+    # Row numbers hold once they are written.
+    docs = stored(docs.drop("copy").withColumn("_row", F.monotonically_increasing_id()), "rows-to-mix")
+    mix = mix_sources(docs, ("_row",)).select("_row", F.col("copies").alias("_copies"), F.col("part").alias("_part")).where(
+        "_copies + _part > 0")
     whole = F.sequence(F.lit(1).cast("long"), F.col("_copies") + F.when(F.col("_part") > 0, 1).otherwise(0))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), " ")
-    return docs.join(mix, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(whole)).select(
+    return docs.join(mix, "_row").withColumn("copy", F.explode(whole)).select(
         *[F.when(F.col("copy") > F.col("_copies"), cut).otherwise(F.col("text")).alias("text") if c == "text" else docs[c]
-          for c in docs.columns], "copy")
+          for c in docs.columns if c != "_row"], "copy")

@@ -7,7 +7,7 @@ holds few documents is compared exhaustively on the full sets; a larger one
 branches again. Documents of nodes that are still large after the last branching
 are joined exactly, on their rarest shingles. So a link is only missed if its
 documents part in every tree: its recall is at least ``1 - (1 - s^depth)^trees``,
-over 0.9999 at s = 0.85.
+over 0.9999 from s = 0.8 on.
 """
 
 from __future__ import annotations
@@ -70,12 +70,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(ways, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "path"])
 
 
-def _links(node: pd.DataFrame) -> pd.DataFrame:
+def _links(node: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Compare all documents of a node; link each with the smallest id it reaches here."""
-    node = node.drop_duplicates("doc_id").sort_values("doc_id")
-    ids, sets = node["doc_id"].to_numpy(), [shingle_set(t.encode()) for t in node["text"]]
-    same = [set_key(s) == k for s, k in zip(sets, node["set_key"], strict=True)]
-    ids, sets = ids[same], [s for s, ok in zip(sets, same, strict=True) if ok]
+    node = node.assign(shingles=[shingle_set(t.encode()) for t in node["text"]])
+    # Rows that repeat an id come with each other's texts, too.
+    own = [set_key(s) == k for s, k in zip(node["shingles"], node["set_key"], strict=True)]
+    node = node[own].drop_duplicates(["doc_id", "set_key"]).sort_values("doc_id", kind="stable")
+    ids, sets = node["doc_id"].to_numpy(), list(node["shingles"])
     if len(ids) < 2:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sizes = np.array([len(s) for s in sets])
@@ -91,7 +92,7 @@ def _links(node: pd.DataFrame) -> pd.DataFrame:
         block[rows[a:b], column[a:b] - start] = 1
         common += block @ block.T
     common = common.astype(np.int64)
-    linked = 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - common)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, True)
     least, before = np.arange(len(ids)), None
     while before is None or (least != before).any():
@@ -155,7 +156,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
 
-def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """The rarest shingles of each document, as many as a linked one can lack and one more.
 
     ``rest`` is the number of shingles from this one on, in the common order.
@@ -166,7 +167,7 @@ def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[p
             shingles = shingle_set(text)
             shingles = shingles[np.lexsort((shingles, counts[_slots(shingles)]))]
             sizes.append(len(shingles))
-            rare.append(shingles[:len(shingles) * (100 - SIMILARITY_PERCENT) // 100 + 1])
+            rare.append(shingles[:len(shingles) * (100 - percent) // 100 + 1])
         lengths = np.array([len(r) for r in rare[1:]], dtype=np.int64)
         each, n = np.repeat(np.arange(len(sizes)), lengths), np.repeat(np.array(sizes, dtype=np.int64), lengths)
         place = np.arange(len(each)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -175,18 +176,18 @@ def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[p
              pa.array(n), pa.array(n - place)], names=["shingle", "doc_id", "component", "n", "rest"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough."""
     for batch in batches:
         linked = []
         for a, b in zip(texts(batch["text_a"]), texts(batch["text_b"]), strict=True):
             a, b = shingle_set(a), shingle_set(b)
             common = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common))
+            linked.append(100 * common >= percent * (len(a) + len(b) - common))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _links_between(groups: DataFrame) -> DataFrame:
+def _links_between(groups: DataFrame, percent: int) -> DataFrame:
     """All links ``(a, b)`` between different components of ``groups(doc_id, component, text)``.
 
     With shingles in one order for all, rare ones first, two documents can only be linked if
@@ -196,10 +197,10 @@ def _links_between(groups: DataFrame) -> DataFrame:
     counts = np.zeros(_SLOTS, dtype=np.int64)
     seen = groups.select("text").mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts[seen["slot"]] = seen["n"]
-    rare = stored(groups.mapInArrow(partial(_rarest, counts=counts),
+    rare = stored(groups.mapInArrow(partial(_rarest, counts=counts, percent=percent),
                                     "shingle long, doc_id long, component long, n long, rest long"), "rare-shingles")
     # Of two linked documents, the one with fewer shingles has the shared one among its very first.
-    early = F.expr(f"{100 + SIMILARITY_PERCENT} * rest >= {2 * SIMILARITY_PERCENT} * n")
+    early = F.expr(f"{100 + percent} * rest >= {2 * percent} * n")
     shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(early).alias("early"),
                                          F.mode("component", True).alias("usual")).where("low < high and early")
     rare = stored(rare.join(shared.select("shingle", "usual"), "shingle").withColumn("usual", F.expr("component = usual")),
@@ -208,23 +209,23 @@ def _links_between(groups: DataFrame) -> DataFrame:
     a = rare.where(early).select("shingle", F.col("usual").alias("side"), *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "rest")])
     b = rare.withColumn("side", F.explode(F.expr("if(usual, array(false), array(false, true))")))
     pairs = a.join(b, ["shingle", "side"]).where(
-        f"component <> component_a and {100 + SIMILARITY_PERCENT} * least(rest, rest_a) >= {SIMILARITY_PERCENT} * (n + n_a)")
+        f"component <> component_a and {100 + percent} * least(rest, rest_a) >= {percent} * (n + n_a)")
     pairs = pairs.select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(groups.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.mapInArrow(_similar, "a long, b long")
+    return pairs.mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Near-duplicate groups of ``docs(doc_id, text, ...)``, one row for each row.
 
     Returns ``doc_id``, ``n_shingles`` (distinct five-word shingles), ``component_id``
     (smallest ``doc_id`` reachable over links, itself included) and ``kept`` (whether the
     row has that id). Documents are linked when their shingle sets reach a Jaccard
-    similarity of 0.85. Fewer than five words make one shingle; a null, empty or blank
+    similarity of ``percent`` in a hundred. Fewer than five words make one shingle; a null, empty or blank
     text has none and is linked with nothing. A row with a null ``doc_id`` is linked
-    with nothing and kept. Rows that repeat a ``doc_id`` are marked alike. Other columns
-    are not read.
+    with nothing and kept. Rows that repeat a ``doc_id`` are marked alike: what one of their
+    texts is linked with belongs to all. Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, path array<long>"),
@@ -235,14 +236,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     whole = named.join(sets.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"])
     nodes, left = _nodes(whole)
     nodes = stored(nodes, "nodes").join(whole.select("doc_id", "set_key"), "doc_id")
-    links = nodes.join(docs, "doc_id").groupBy("node").applyInPandas(_links, "a long, b long")
+    links = nodes.join(docs, "doc_id").groupBy("node").applyInPandas(
+        lambda node: _links(node, percent), "a long, b long")
+    # An id with several texts holds their groups together.
+    several = named.groupBy("doc_id").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).where("least < most")
+    links = links.union(named.join(several, "doc_id").join(sets, "set_key").select("doc_id", "first_id").distinct())
     near = connected_components(links)
     if left is not None:
         known = left.join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
             "doc_id", F.coalesce("component", "doc_id").alias("component"))
         groups = known.join(whole.select("doc_id", "set_key"), "doc_id").join(docs, "doc_id").mapInArrow(
             _own_texts, "doc_id long, component long, text string")
-        between = _links_between(stored(groups, "large-node-texts"))
+        between = _links_between(stored(groups, "large-node-texts"), percent)
         near = connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).union(between))
     near = near.select(F.col("id").alias("first_id"), "component")
     groups = sets.join(near, "first_id", "left").select(

@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs keep the risk of rejecting good documents in bounds.
 
-Each rule compares one measure of a text with a cutoff. Documents labelled good tell,
-for every stratum (language) and every candidate cutoff, how many good documents the
-rule would reject. A cutoff is allowed only where an exact binomial test shows a
-rejection rate below the accepted risk, with the error level divided by the number of
-tests made; the strictest allowed cutoff of each rule is used.
+Each rule compares one measure of a text with a cutoff. In every stratum (language), half
+of the documents labelled good propose cutoffs for all rules at several levels of
+strictness. The other half tells how many good documents the rules of a level would
+reject together. A level is allowed only where an exact binomial test shows that share to
+be below the accepted risk, with the error level divided by the number of strata; the
+strictest allowed one is used.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from math import exp, lgamma, log
 
 import pandas as pd
@@ -23,18 +25,13 @@ from panelworks.llm.text import stored, texts
 
 SYMBOLS = re.compile("[#*$%&|<>]")
 LEAST_WORDS = 50
-#: Largest accepted share of good documents that one rule may reject in a stratum.
+#: Largest accepted share of good documents that all rules together may reject in a stratum.
 RISK = 0.05
-#: Chance, over all tests of a stratum, that an allowed cutoff breaks that promise.
+#: Chance, over the tests of all strata, that an allowed level breaks that promise anywhere.
 ERROR = 0.05
-#: Candidate cutoffs per rule, from lenient to strict; a document fails above its cutoff.
-CUTOFFS = {
-    "symbol_share": [2.0, 1.0, 0.5, 0.3, 0.2, 0.1, 0.05],
-    "duplicate_line_share": [0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.1],
-    "repeat_share": [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1],
-    "word_length": [30.0, 20.0, 16.0, 14.0, 12.0, 11.0, 10.0],
-    "capital_share": [0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.1],
-}
+#: Shares of good documents that each rule by itself may reject, from lenient to strict; a document fails above its cutoff.
+LEVELS = (0.0005, 0.001, 0.002, 0.004, 0.006, 0.01)
+RULES = ("symbol_share", "duplicate_line_share", "repeat_share", "word_length", "capital_share")
 _FACTS = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, n_lines long, n_capitals long")
 
@@ -80,29 +77,39 @@ def tail(k: int, n: int, p: float) -> float:
 
 
 def _select(counts: pd.DataFrame, risk: float, error: float) -> pd.DataFrame:
-    """Strictest allowed cutoff of each rule, from one stratum's row of counts."""
-    row, tests = counts.iloc[0], sum(map(len, CUTOFFS.values()))
-    out = {"stratum": [row["stratum"]]}
-    for rule, cutoffs in CUTOFFS.items():
-        # Rejections only grow as cutoffs get stricter, so the few allowed ones come first.
-        allowed = [c for k, c in enumerate(cutoffs)
-                   if row[f"{rule}_{k}"] <= risk * row["n"] and tail(int(row[f"{rule}_{k}"]), int(row["n"]), risk) <= error / tests]
-        out[rule] = [min(allowed, default=None)]
-    return pd.DataFrame(out)
+    """Cutoffs of the strictest level that one stratum's row of counts vouches for."""
+    row, chosen = counts.iloc[0], None
+    for k in range(len(LEVELS)):
+        # Levels are tested from lenient to strict up to the first failure, so one error level serves them all.
+        if tail(int(row[f"hits_{k}"]), int(row["n"]), risk) > error:
+            break
+        chosen = k
+    return pd.DataFrame({"stratum": [row["stratum"]]} | {r: [None if chosen is None else row[r][chosen]] for r in RULES})
 
 
 def cutoffs(facts: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
     """Cutoffs by ``stratum``; null where the labelled documents can't vouch for any.
 
-    Counts come from all documents with ``quality = 1`` in ``labels(doc_id, quality)``.
+    All documents with ``quality = 1`` in ``labels(doc_id, quality)`` take part: by a hash of
+    their id, one half proposes the cutoffs of each level, the other tests them.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    measured = facts.join(good, "doc_id").select(F.coalesce("lang", F.lit("")).alias("stratum"),
-                                                 *[m.alias(r) for r, m in _measures().items()])
-    hits = [F.count_if(F.col(r) > c).alias(f"{r}_{k}") for r, cs in CUTOFFS.items() for k, c in enumerate(cs)]
-    counts = measured.groupBy("stratum").agg(F.count("*").alias("n"), *hits)
-    schema = "stratum string, " + ", ".join(f"{r} double" for r in CUTOFFS)
-    return counts.groupBy("stratum").applyInPandas(lambda rows: _select(rows, risk, error), schema)
+    measures = _measures()
+    measured = facts.join(good, "doc_id").select(
+        F.col("lang").alias("stratum"), (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes"),
+        *[m.alias(r) for r, m in measures.items()])
+    # Rough quantiles do: whatever they propose is tested.
+    quantiles = [F.percentile_approx(r, [1 - share for share in LEVELS], 20_000).alias(r) for r in RULES]
+    proposed = stored(measured.where("proposes").groupBy("stratum").agg(*quantiles), "proposed-cutoffs")
+    other = proposed.select(F.col("stratum").alias("of"), *[F.col(r).alias(f"most_{r}") for r in RULES])
+    fails = [reduce(Column.__or__, [F.col(r) > F.col(f"most_{r}")[k] for r in RULES]) for k in range(len(LEVELS))]
+    tested = measured.where("not proposes").join(other, F.col("stratum").eqNullSafe(F.col("of"))).groupBy("stratum").agg(
+        F.count("*").alias("n"), *[F.count_if(f).alias(f"hits_{k}") for k, f in enumerate(fails)])
+    tested = stored(tested.withColumnRenamed("stratum", "of").join(proposed, F.col("of").eqNullSafe(F.col("stratum"))).drop("of"),
+                    "tested-cutoffs")
+    strata = max(tested.count(), 1)
+    schema = "stratum string, " + ", ".join(f"{r} double" for r in RULES)
+    return tested.groupBy("stratum").applyInPandas(lambda rows: _select(rows, risk, error / strata), schema)
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
@@ -119,9 +126,9 @@ def quality_rules(docs: DataFrame, labels: DataFrame, risk: float = RISK, error:
     facts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         text).mapInArrow(_measure, _FACTS)
     facts = stored(facts, "text-facts")
-    limits = cutoffs(facts, labels, risk, error).select("stratum", F.struct(*CUTOFFS).alias("cutoff"))
+    limits = cutoffs(facts, labels, risk, error).select("stratum", F.struct(*RULES).alias("cutoff"))
     failed = F.array_compact(F.array(*[F.when(m > F.col(f"cutoff.{r}"), F.lit(r)) for r, m in _measures().items()]))
     base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return facts.join(limits, F.coalesce("lang", F.lit("")) == F.col("stratum"), "left").select(
+    return facts.join(limits, F.col("lang").eqNullSafe(F.col("stratum")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
         (~base & (F.size(failed) == 0)).alias("kept"), failed.alias("failed_rules"))

@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document, learnt without the texts of fold 1."""
-    scores = language_model_scores(_table(spark, folder, "documents"), fold() != 1)
+    scores = language_model_scores(_table(spark, folder, "documents"), F.coalesce(fold() != 1, F.lit(True)))
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 

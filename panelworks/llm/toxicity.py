@@ -166,14 +166,16 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def _threshold(bins: pd.DataFrame) -> pd.DataFrame:
-    """Middle of the scores that misjudge the fewest documents of one language."""
+    """A score that misjudges the fewest documents of one language: the middle of the widest range of such."""
     counts = np.zeros((BINS + 1, 2))
     np.add.at(counts, (bins["bin"].to_numpy(), bins["toxic"].to_numpy()), bins["n"].to_numpy())
     clean, toxic = counts[:, 0].cumsum(), counts[:, 1].cumsum()
     cut = 0.5
     if clean[-1] and toxic[-1]:
         right = np.append(0, clean) + toxic[-1] - np.append(0, toxic)
-        cut = float(np.flatnonzero(right == right.max()).mean()) / BINS
+        best = np.flatnonzero(right == right.max())
+        ranges = np.split(best, np.flatnonzero(np.diff(best) > 1) + 1)
+        cut = float(max(ranges, key=len).mean()) / BINS
     return pd.DataFrame({"language": [bins["language"].iloc[0]], "threshold": [cut]})
 
 

@@ -85,6 +85,21 @@ def test_odd_rows(spark):
         (9, 1, 3, False), (9, 1, 3, False), (10, 1, 10, True), (None, 1, None, True)]
 
 
+def test_rows_that_share_an_id(spark):
+    a, b = [f"{w}{k}" for w in "ab" for k in range(100)], [f"{w}{k}" for w in "cd" for k in range(100)]
+    near = lambda words: " ".join([*words[:-1], "other"])
+    rows = [(5, " ".join(a)), (5, " ".join(b)), (7, near(a)), (3, " ".join(b)), (8, near(b)), (9, "alone")]
+    for order in (rows, rows[::-1]):
+        assert {(r[0], r[2]) for r in run(spark, order)} == {(3, 3), (5, 3), (7, 3), (8, 3), (9, 9)}
+
+
+def test_similarity_is_a_parameter(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles, of which a changed word takes 5
+    changed = [*words[:20], "x", *words[21:60], "y", *words[61:]]
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [N.near_duplicates(frame, percent).where("kept").count() for percent in (81, 82)] == [1, 2]
+
+
 def test_empty_table(spark):
     assert run(spark, []) == []
 

@@ -46,6 +46,30 @@ def test_later_windows_go_with_overlaps_merged(spark):
         (1, "a\nb\nc\nd", 0), (2, "x\n\ny", 4), (3, "a\nb\nx", 0), (4, "p\nq\nr", 3)]
 
 
+def without_lines(docs):
+    """The same by looking up every window in all windows before it."""
+    first, out = {}, []
+    for i, text in docs:
+        lines = text.split("\n")
+        full = [k for k, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for k in range(len(full) - 2):
+            j, at = first.setdefault(tuple(lines[x].strip() for x in full[k:k + 3]), (i, k))
+            if (j, at) != (i, k):
+                gone |= set(full[max(k, at + 3) if j == i else k:k + 3])
+        out.append((i, "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone)))
+    return out
+
+
+def test_lines_match_brute_force(spark):
+    rng = random.Random(9)
+    docs = [(i, "\n".join(rng.choices(["a", "b", " a ", "c", "", "d", "e"], k=rng.randrange(12)))) for i in range(150)]
+    docs += [(150, "s\ns\ns\ns"), (151, "t\nu\nt\nu\nt\nu\nt")]
+    found = shorter(spark, docs)
+    assert found == without_lines(docs)
+    assert found[-2:] == [(150, "s\ns\ns", 1), (151, "t\nu\nt", 4)]
+
+
 def test_odd_rows_of_lines(spark):
     assert shorter(spark, [(None, "a\nb\nc"), (1, "a\nb\nc"), (2, None), (3, ""), (4, "a\nb"), (5, "k\nl\nm"), (5, "k\nl\nm")]) == [
         (None, "a\nb\nc", 0), (1, "", 3), (2, None, 0), (3, "", 0), (4, "a\nb", 0), (5, "k\nl\nm", 0), (5, "k\nl\nm", 0)]
