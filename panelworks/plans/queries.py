@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from ..operators import panel as P
 from ..operators import quality as Q
@@ -24,6 +24,7 @@ from ..operators import peers as PR
 from ..operators import anomalies as AN
 from ..operators import audit_history as AH
 from ..operators import drivers as DR
+from ..operators import silhouette as SI
 from ..session import work_path, work_root
 from pyspark.sql import functions as F
 from ..functions.columns import prefix_for
@@ -356,6 +357,19 @@ def cluster_candidates(spark: SparkSession, folder: str, fitted: CL.Fitted | Non
     return (fitted or clustered(spark, folder)).table
 
 
+def exact_silhouettes(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
+    """Each cluster candidate with its exact silhouette beside the one that the choice goes by.
+
+    The latter comes from squared distances, which need no pairs of areas."""
+    z, table, labelled, _ = fitted or clustered(spark, folder)
+    models = [c for c in labelled.columns if c != "fips"]
+    found = SI.exact_silhouettes(labelled.join(z.select("fips", "z"), on="fips"), models) if models else {}
+    exact = spark.createDataFrame(list(found.items()), "model string, exact_silhouette double")
+    best = F.max("exact_silhouette").over(Window.partitionBy())  # one row a candidate
+    return table.join(exact, on="model").select("model", "algorithm", "k", "silhouette", "exact_silhouette", "chosen",
+                                                (best - F.col("exact_silhouette")).alias("behind_best"))
+
+
 def cluster_assignments(spark: SparkSession, folder: str, fitted: CL.Fitted | None = None) -> DataFrame:
     """Each clustered 2023 area with the label of the chosen model."""
     z, _, labelled, chosen = fitted or clustered(spark, folder)
