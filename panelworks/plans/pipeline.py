@@ -18,9 +18,10 @@ from ..operators import lineage as L
 from ..operators import panel as P
 from ..operators import quality as Q
 from ..operators import text as TX
+from ..operators.forest import permutation_importance
 from ..session import work_path
 from ..settings import (DRIVERS_NO_DELTAS_WARNING, DRIVERS_NO_FEATURES_WARNING, DRIVERS_NO_SNAPSHOT_WARNING,
-                        DRIVERS_OFF_WARNING, FOREST_TREES, RunConfig)
+                        DRIVERS_OFF_WARNING, FOREST_TREES, PERMUTATION_REPEATS, RunConfig)
 from ..sources.tables import read_panel, read_table
 
 log = logging.getLogger(__name__)
@@ -155,7 +156,7 @@ def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunCon
             for f, c in zip(features, coef):
                 rows.append((variant, name, f, "ridge", float(abs(c)), DR.direction(float(c)),
                              "size of the ridge coefficient, features standardised"))
-            imp = DR.forest_importance(df, features, col, trees or FOREST_TREES, seed=config.seed)
+            imp = permutation_importance(df, features, col, DR.ROW_KEY, trees or FOREST_TREES, PERMUTATION_REPEATS, config.seed)
             for f in features:
                 rows.append((variant, name, f, "rf_permutation", imp[f], "positive_signal",
                              "loss of R2 when the feature is shuffled; says nothing about causes"))

@@ -35,9 +35,8 @@ KMEANS_RESTARTS = 20
 CONTAMINATION = 0.05
 SEED = 42
 RIDGE_ALPHA = 1.0
-# Forest size of the driver models (Spark ML); larger forests cost proportionally more.
+# Trees of the driver models; larger forests cost proportionally more.
 FOREST_TREES = 300
-FOREST_DEPTH = 8
 PERMUTATION_REPEATS = 8
 
 # Warning texts of a run.

@@ -252,21 +252,3 @@ def test_lowess_edge_rules():
     assert TR.lowess_latest_value([2022, 2023], [0.1, 0.2]) == 0.2
     assert TR.lowess_latest_value([2021, 2022, 2023], [0.1, 0.2, None]) is None
     assert TR.lowess_latest_value([2023], [None]) is None
-
-
-def test_permuted_index_is_exact_beyond_integer_range(spark):
-    from panelworks.operators.drivers import _permutation_params, permuted_index
-    n = 3_000_000_019
-    (a, b), = _permutation_params(n, 1, 5)
-    rows = [n - 1, n - 2, 2**31 + 7, 0, 1]
-    df = spark.createDataFrame([(r,) for r in rows], "i long")
-    got = [r["d"] for r in df.select(permuted_index("i", a, b, n).alias("d")).collect()]
-    assert got == [(a * i + b) % n for i in rows]
-
-
-def test_permuted_index_is_a_permutation(spark):
-    from panelworks.operators.drivers import _permutation_params, permuted_index
-    n = 1000
-    for a, b in _permutation_params(n, 3, 9):
-        got = spark.range(n).select(permuted_index("id", a, b, n).alias("d")).toPandas()["d"]
-        assert sorted(got.tolist()) == list(range(n))
