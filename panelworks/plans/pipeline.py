@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from ..operators import panel as P
 from ..operators import quality as Q
 from ..operators import text as TX
 from ..operators.forest import permutation_importance
-from ..session import work_path
+from ..session import work_path, work_root
 from ..settings import (DRIVERS_NO_DELTAS_WARNING, DRIVERS_NO_FEATURES_WARNING, DRIVERS_NO_SNAPSHOT_WARNING,
                         DRIVERS_OFF_WARNING, FOREST_TREES, PERMUTATION_REPEATS, RunConfig)
-from ..sources.tables import read_panel, read_table
+from ..sources.tables import Folder, read_panel, read_table
+from .steps import Step, run_steps
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +38,8 @@ def write_by_year(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def prepare_panel(spark: SparkSession, folder: str, out_dir: str | None = None,
-                  config: RunConfig = RunConfig()) -> DataFrame:
-    """Validate the raw panel, then write the prepared clean panel partitioned by year.
+def validated_panel(spark: SparkSession, folder: Folder, config: RunConfig = RunConfig()) -> DataFrame:
+    """The prepared clean panel of a raw panel that passes its checks.
 
     Fails when a required column or an expected year is missing; extra years
     and integrity findings are logged as warnings."""
@@ -47,9 +48,14 @@ def prepare_panel(spark: SparkSession, folder: str, out_dir: str | None = None,
         log.warning(w)
     for r in Q.integrity_warnings(raw, config.tolerance).collect():
         log.warning("%s (%d rows)", r["message"], r["failures"])
+    return P.prepared_panel(raw)
+
+
+def prepare_panel(spark: SparkSession, folder: Folder, out_dir: str | None = None,
+                  config: RunConfig = RunConfig()) -> DataFrame:
+    """Validate the raw panel, then write the prepared clean panel partitioned by year."""
     path = out_dir or work_path(spark, "prepared_panel")
-    out = write_by_year(P.prepared_panel(raw), path)
-    return out.select(*P.PREPARED_COLUMNS)
+    return write_by_year(validated_panel(spark, folder, config), path).select(*P.PREPARED_COLUMNS)
 
 
 def panel_window_written(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +76,7 @@ def join_audit_table(spark: SparkSession, folder: str, config: RunConfig = RunCo
 
 
 def warnings_merged(spark: SparkSession, folder: str, config: RunConfig = RunConfig(), audit: DataFrame | None = None,
-                    driver_warnings: list[str] | None = None) -> DataFrame:
+                    driver_warnings: DataFrame | None = None) -> DataFrame:
     """Load, integrity, text, ingestion and driver warnings with their source.
 
     A run that has the join audit and the driver job's warnings already passes them."""
@@ -80,9 +86,9 @@ def warnings_merged(spark: SparkSession, folder: str, config: RunConfig = RunCon
     text = TX.low_text_warnings(TX.document_text(read_table(spark, folder, "report_pages"), config.min_text_chars))
     ingestion = X.blocked_warnings(join_audit_table(spark, folder, config) if audit is None else audit)
     parts = [load, integrity, text, ingestion]
-    if driver_warnings:
-        parts.append(spark.createDataFrame([("drivers", w) for w in driver_warnings], "source string, message string"))
-    elif driver_warnings is None and not config.drivers_enabled:
+    if driver_warnings is not None:
+        parts.append(driver_warnings)
+    elif not config.drivers_enabled:
         parts.append(L.drivers_off_warning(spark))
     return L.warnings_merged(parts)
 
@@ -113,22 +119,22 @@ def driver_features(df: DataFrame, allowed: tuple[str, ...]) -> list[str]:
 
 
 def driver_analysis(spark: SparkSession, folder: str, config: RunConfig = RunConfig(drivers_enabled=True),
-                    trees: int | None = None) -> tuple[DataFrame, list[str]]:
+                    trees: int | None = None, enriched: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Ridge and forest importance of the enriched external features, for the
-    snapshot levels and the year-to-year changes; returns (rows, warnings)."""
+    snapshot levels and the year-to-year changes; returns (rows, warnings).
+
+    A run that has written the ``enriched`` panel already passes it."""
     empty = spark.createDataFrame([], DRIVER_SCHEMA)
     if not config.drivers_enabled:
         return empty, [DRIVERS_OFF_WARNING]
-    raw = read_panel(spark, folder)
-    # read three times (row count, key match, join): computed once
-    base = P.prepared_panel(raw).checkpoint(eager=True)
-    plan = X.plan_enrichment(spark, folder, base, read_table(spark, folder, "dataset_registry"),
-                             config.min_match_rate)
-    enriched = X.apply_enrichment(base, plan)
+    if enriched is None:
+        # read three times (row count, key match, join): computed once
+        base = P.prepared_panel(read_panel(spark, folder)).checkpoint(eager=True)
+        enriched = X.apply_enrichment(base, X.plan_enrichment(
+            spark, folder, base, read_table(spark, folder, "dataset_registry"), config.min_match_rate)).checkpoint(eager=True)
     features = driver_features(enriched, config.feature_allowlist)
     if not features:
         return empty, [DRIVERS_NO_FEATURES_WARNING]
-    enriched = enriched.checkpoint(eager=True)
     warnings: list[str] = []
     parts = []
     snap = enriched.where(F.col("year") == config.snapshot_year)
@@ -197,51 +203,76 @@ def report_facts(spark: SparkSession, folder: str, config: RunConfig = RunConfig
     return L.facts(spark, rows)
 
 
-def run_all(spark: SparkSession, folder: str, out_dir: str | None = None,
-            config: RunConfig = RunConfig()) -> DataFrame:
-    """Run every batch job and write each result as a Parquet table under ``out_dir``.
+EXTERNAL = ("area_households", "dataset_registry", "ext_housing", "ext_transit", "ext_labor", "ext_archives")
+
 
-    Returns one row per written table with its row count."""
+def whole_run(spark: SparkSession, folder: Folder, config: RunConfig = RunConfig()) -> dict[str, Step]:
+    """All steps of a run, in order. What several steps need is worked out once, and only if one of them runs."""
     from . import queries as QY
+    panel = ("area_households",)
+    clusters = cache(lambda: QY.clustered(spark, folder))
+    target = {"target": config.target_county}
+
+    @cache
+    def enrichment() -> tuple[DataFrame, X.EnrichmentPlan]:
+        base = P.prepared_panel(read_panel(spark, folder)).checkpoint(eager=True)
+        return base, X.plan_enrichment(spark, folder, base, read_table(spark, folder, "dataset_registry"), config.min_match_rate)
+
+    drivers = {"enabled": config.drivers_enabled, "allowed": config.feature_allowlist, "seed": config.seed,
+               "year": config.snapshot_year, "rate": config.min_match_rate}
+    fitted: list[tuple[DataFrame, list[str]]] = []
+
+    def models(enriched: DataFrame) -> tuple[DataFrame, list[str]]:
+        if not fitted:
+            fitted.append(driver_analysis(spark, folder, config, enriched=enriched))
+        return fitted[0]
+
+    year, rate = {"year": config.snapshot_year}, {"rate": config.min_match_rate}
+    return {
+        "prepare_panel": Step(panel, lambda read: validated_panel(spark, folder, config), {
+            "years": config.expected_years, "tolerance": config.tolerance}, by_year=True),
+        "panel_window": Step(panel, lambda read: QY.panel_window(spark, folder), by_year=True),
+        "year_coverage": Step(panel, lambda read: QY.year_coverage(spark, folder)),
+        "integrity_warnings": Step(panel, lambda read: QY.integrity_warnings(spark, folder)),
+        "snapshot_rankings": Step(panel, lambda read: QY.snapshot_rankings(spark, folder, config.snapshot_year), year),
+        "top_bottom": Step(panel, lambda read: QY.top_bottom(spark, folder, config.snapshot_year), year),
+        "rank_by_year": Step(panel, lambda read: QY.rank_by_year(spark, folder)),
+        "rank_changes": Step(panel, lambda read: QY.rank_changes(spark, folder)),
+        "compute_trends": Step(panel, lambda read: QY.compute_trends(spark, folder)),
+        "checkpoints": Step(("report_pages",), lambda read: QY.checkpoints(spark, folder)),
+        "document_text": Step(("report_pages",), lambda read: QY.document_text(spark, folder)),
+        "join_audit": Step(EXTERNAL, lambda read: enrichment()[1].audit, rate),
+        "enriched_panel": Step(EXTERNAL, lambda read: X.apply_enrichment(*enrichment()), rate, by_year=True),
+        "pca_loadings": Step(panel, lambda read: QY.pca_loadings(spark, folder)),
+        "pca_variance": Step(panel, lambda read: QY.pca_variance(spark, folder)),
+        "cluster_candidates": Step(panel, lambda read: QY.cluster_candidates(spark, folder, clusters())),
+        "clusters": Step(panel, lambda read: QY.cluster_distance(spark, folder, clusters())),
+        "anomalies": Step(panel, lambda read: QY.find_anomalies(spark, folder)),
+        "peers": Step((*panel, "neighbor_lists"), lambda read: QY.peers(spark, folder, config.target_county, clusters()), target),
+        "neighbors_compare": Step((*panel, "neighbor_lists"), lambda read: QY.neighbors_compare(spark, folder, config.target_county),
+                                  target),
+        "drivers": Step(EXTERNAL, lambda read: models(read("enriched_panel"))[0], drivers, after=("enriched_panel",)),
+        "driver_warnings": Step(EXTERNAL, lambda read: spark.createDataFrame([("drivers", w) for w in models(
+            read("enriched_panel"))[1]], "source string, message string"), drivers, after=("enriched_panel",)),
+        "registry": Step(("dataset_registry", "recommendations"), lambda read: QY.register_recommendations(spark, folder, config.mode),
+                         {"mode": config.mode}),
+        "provenance": Step(EXTERNAL, lambda read: provenance(spark, folder, None, config, read("join_audit")), rate, after=("join_audit",)),
+        "warnings_merged": Step((*EXTERNAL, "report_pages"), lambda read: warnings_merged(
+            spark, folder, config, read("join_audit"), read("driver_warnings")), {
+            "years": config.expected_years, "tolerance": config.tolerance, "characters": config.min_text_chars},
+            after=("join_audit", "driver_warnings")),
+    }
+
+
+def run_all(spark: SparkSession, folder: Folder, out_dir: str | None = None, config: RunConfig = RunConfig()) -> DataFrame:
+    """Run every batch job and write each result as a table under ``out_dir``; ``steps.read_result`` reads them.
+
+    A run over the ``out_dir`` of an earlier one, finished or not, repeats only steps whose
+    inputs or settings have changed. Returns one row a step: whether it ran, and its rows."""
+    work_root(spark)
     out = (out_dir or work_path(spark, "run")).rstrip("/")
-    written: list[tuple[str, int]] = []
-
-    def save(name: str, df: DataFrame, by_year: bool = False) -> DataFrame:
-        path = f"{out}/{name}"
-        writer = df.write.mode("overwrite")
-        (writer.partitionBy("year") if by_year else writer).parquet(path)
-        table = spark.read.parquet(path)
-        written.append((name, table.count()))
-        return table
-
-    prepared = prepare_panel(spark, folder, f"{out}/clean_panel", config)
-    written.append(("clean_panel", prepared.count()))
-    save("panel_window", QY.panel_window(spark, folder), by_year=True)
-    save("year_coverage", QY.year_coverage(spark, folder))
-    save("integrity_warnings", QY.integrity_warnings(spark, folder))
-    audit = save("join_audit", join_audit_table(spark, folder, config))
-    save("enriched_panel", QY.enrich_panel(spark, folder), by_year=True)
-    save("snapshot_rankings", QY.snapshot_rankings(spark, folder, config.snapshot_year))
-    save("top_bottom", QY.top_bottom(spark, folder, config.snapshot_year))
-    save("rank_by_year", QY.rank_by_year(spark, folder))
-    save("rank_changes", QY.rank_changes(spark, folder))
-    save("trends", QY.compute_trends(spark, folder))
-    save("pca_loadings", QY.pca_loadings(spark, folder))
-    save("pca_variance", QY.pca_variance(spark, folder))
-    fitted = QY.clustered(spark, folder)
-    save("cluster_candidates", QY.cluster_candidates(spark, folder, fitted))
-    save("clusters", QY.cluster_distance(spark, folder, fitted))
-    save("anomalies", QY.find_anomalies(spark, folder))
-    save("peers", QY.peers(spark, folder, config.target_county, fitted))
-    save("neighbors_compare", QY.neighbors_compare(spark, folder, config.target_county))
-    drivers, driver_warnings = driver_analysis(spark, folder, config)
-    save("drivers", drivers)
-    save("checkpoints", QY.checkpoints(spark, folder))
-    save("document_text", QY.document_text(spark, folder))
-    save("registry", QY.register_recommendations(spark, folder, config.mode))
-    save("provenance", provenance(spark, folder, None, config, audit))
-    save("warnings", warnings_merged(spark, folder, config, audit, driver_warnings))
-    return spark.createDataFrame(written, "table string, rows bigint")
+    return spark.createDataFrame(list(run_steps(spark, folder, out, whole_run(spark, folder, config))),
+                                 "step string, action string, rows bigint")
 
 
 def driver_analysis_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,13 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: Where tables are: a folder with all of them, or the path of each.
+Folder = str | Mapping[str, str]
+
 # Raw panel columns a delivery must carry.
 PANEL_COLUMNS: tuple[str, ...] = (
     "geo_id2", "year", "state", "state_abbr", "county", "geo_display_label", "households",
@@ -19,11 +24,11 @@ PANEL_COLUMNS: tuple[str, ...] = (
 EXTERNAL_TABLES: tuple[str, ...] = ("ext_housing", "ext_transit", "ext_labor", "ext_archives")
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: Folder, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet" if isinstance(folder, str) else folder[name]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -35,7 +40,7 @@ def require_columns(df: DataFrame, required: tuple[str, ...] | list[str], what:
         raise ValueError(f"{what} is missing required columns: {', '.join(missing)}")
 
 
-def read_panel(spark: SparkSession, folder: str) -> DataFrame:
+def read_panel(spark: SparkSession, folder: Folder) -> DataFrame:
     """The raw panel deliveries, checked for the required columns."""
     df = read_table(spark, folder, "area_households")
     require_columns(df, PANEL_COLUMNS, "area_households")
