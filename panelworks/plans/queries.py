@@ -25,12 +25,13 @@ from ..operators import anomalies as AN
 from ..operators import audit_history as AH
 from ..operators import drivers as DR
 from ..operators import silhouette as SI
+from ..operators import ward as W
 from ..session import work_path, work_root
 from pyspark.sql import functions as F
 from ..functions.columns import prefix_for
 from ..sources import archives as A
 from ..sources import panel_files as PF
-from ..settings import LOW_TEXT_WARNING, SNAPSHOT_YEAR
+from ..settings import CLUSTER_KS, LOW_TEXT_WARNING, SNAPSHOT_YEAR
 from ..sources.tables import read_panel, read_table
 
 log = logging.getLogger(__name__)
@@ -342,8 +343,8 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    z = _matrix(spark, folder)
-    return _long_labels(CL.label_rows(z, CL.ward_candidates(z)), "ward")
+    """Labels of all areas for every k of Ward's tree, one row per area and k."""
+    return _long_labels(W.ward_labels(_matrix(spark, folder), CLUSTER_KS), "ward")
 
 
 def _long_labels(labelled: DataFrame, algo: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from panelworks import reference_sql
 from panelworks.operators import clustering as CL
+from panelworks.operators import ward as W
 from panelworks.operators import drivers as DR
 from panelworks.operators import features as FE
 from panelworks.operators import trends as TR
@@ -83,7 +84,7 @@ def naive_ward(points, k):
 @pytest.mark.parametrize("seed", [0, 1, 2])
 def test_ward_merge_matches_naive(seed):
     pts = np.random.default_rng(seed).normal(size=(25, 3))
-    got = CL.ward_merge(pts, np.ones(len(pts)), (2, 3, 5))
+    got = W.ward_merge(pts, np.ones(len(pts)), (2, 3, 5))
     for k in (2, 3, 5):
         lab = got[k]
         parts = sorted(sorted(np.where(lab == c)[0].tolist()) for c in np.unique(lab))

@@ -26,6 +26,15 @@ def test_values_survive_the_file_type(spark, tmp_path):
         read_file(spark, str(tmp_path / "a.xlsx"))
 
 
+def test_codes_stay_apart_in_files(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("long,version,small,whole,large\n1234567890123456789,1.1,0.00001,7,1.5E300\n"
+                                        "1234567890123456788,1.10,0.25,5.5,2\n")
+    df = read_file(spark, str(tmp_path / "codes.csv"))
+    assert dict(df.dtypes) == {"long": "string", "version": "string", "small": "double", "whole": "double", "large": "double"}
+    assert sorted(map(tuple, df.collect())) == [("1234567890123456788", "1.10", 0.25, 5.5, 2.0),
+                                                ("1234567890123456789", "1.1", 0.00001, 7.0, 1.5e300)]
+
+
 def test_own_files_join_with_an_audit_row_each(spark, tmp_path):
     (tmp_path / "rent.csv").write_text("source_line,FIPS,Year,rent\n2,1234,2020,7\n1,1234,2020,5\n3,55555,2020,9\n")
     (tmp_path / "no_key.csv").write_text("fips,rent\n1234,1\n")
