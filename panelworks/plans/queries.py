@@ -19,6 +19,7 @@ from ..operators import recommendations as RC
 from ..operators import registry as RG
 from ..operators import text as TX
 from ..operators import features as FE
+from ..operators import all_peers as AP
 from ..operators import clustering as CL
 from ..operators import peers as PR
 from ..operators import anomalies as AN
@@ -418,6 +419,11 @@ def peers_multi(spark: SparkSession, folder: str) -> DataFrame:
     return PR.peers_multi(snap, read_table(spark, folder, "neighbor_lists"))
 
 
+def peers_all_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest peers of every area of the snapshot year."""
+    return AP.peers_of_all(R.snapshot(read_panel(spark, folder), SNAPSHOT_YEAR))
+
+
 def find_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return AN.find_anomalies(read_panel(spark, folder))
 
