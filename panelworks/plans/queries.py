@@ -206,10 +206,15 @@ def join_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_audit_history(spark: SparkSession, folder: str, run_at: dt.datetime = DEFAULT_RUN_AT,
                        out: str | None = None) -> DataFrame:
-    """This run's join audit added to the stored history, and where datasets started or stopped passing."""
+    """Where datasets started or stopped passing their gate, by the delivered history and the runs recorded in ``out``.
+
+    This run's join audit is appended there; what is stored already isn't written again."""
     path = out or work_path(spark, "audit_log")
-    AH.with_run(read_table(spark, folder, "audit_log"), join_audit(spark, folder), run_at).write.parquet(path)
-    return AH.gate_changes(spark.read.parquet(path))
+    spark.createDataFrame([], AH.HISTORY).write.mode("append").parquet(path)
+    names = [c.split()[0] for c in AH.HISTORY.split(", ")]
+    history = lambda: read_table(spark, folder, "audit_log").select(*names).union(spark.read.parquet(path).select(*names))
+    AH.run_entries(history(), join_audit(spark, folder), run_at).write.mode("append").parquet(path)
+    return AH.gate_changes(history())
 
 
 def enriched_with(spark: SparkSession, folder: str, registry: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:

@@ -25,9 +25,9 @@ def test_changes_span_months_and_the_last_entry_counts(spark):
     assert outcomes(history) == expected
     audit = spark.createDataFrame([("A", 1.0, "", "used"), ("C", 0.0, "low", "blocked")],
                                   "dataset_name string, match_rate double, blocked_reason string, join_outcome string")
-    once = AH.with_run(history, audit, day(7, 1))
-    again = AH.with_run(once, audit, day(7, 1))
-    assert once.count() == again.count() == 9
+    once = history.union(AH.run_entries(history, audit, day(7, 1)))
+    again = once.union(AH.run_entries(once, audit, day(7, 1)))
+    assert once.count() == 9 and again.count() == 11 and outcomes(again) == outcomes(once)
     assert outcomes(once) == outcomes(again) == sorted(
         [*expected, ("A", 7, 1, "used", "started"), ("C", 7, 1, "blocked", None)], key=lambda r: r[:3])
 
@@ -52,3 +52,14 @@ def test_join_audit_by_the_registry_keys(spark, sf001, caplog):
         assert (r["join_outcome"] == "used") == (r["blocked_reason"] == "")
         if r["blocked_reason"]:
             assert f"External dataset '{r['dataset_name']}' excluded: {r['blocked_reason']}" in caplog.text
+
+
+def test_history_grows_by_the_run_alone(spark, sf001, tmp_path):
+    out, at = f"{tmp_path}/log", dt.datetime(2027, 1, 1, tzinfo=UTC)
+    first = {tuple(r) for r in Q.join_audit_history(spark, sf001, at, out).collect()}
+    stored = set((tmp_path / "log").glob("part-*"))
+    assert {tuple(r) for r in Q.join_audit_history(spark, sf001, at, out).collect()} == first
+    assert stored < set((tmp_path / "log").glob("part-*"))
+    assert spark.read.parquet(out).count() == 2 * sum(r[1] == max(r[1] for r in first) for r in first)
+    later = Q.join_audit_history(spark, sf001, at + dt.timedelta(days=1), out)
+    assert later.count() == len(first) + spark.read.parquet(out).count() // 3

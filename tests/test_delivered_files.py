@@ -52,3 +52,12 @@ def test_identifiers_are_no_driver_features(spark):
                                    "ext_a__rent double, ext_b__labor_force long, ext_b__note string")
     assert PL.driver_features(df, ()) == ["ext_a__rent", "ext_b__labor_force"]
     assert PL.driver_features(df, ("labor",)) == ["ext_b__labor_force"]
+
+
+def test_text_codes_of_the_panel_are_reported(spark, sf001):
+    from panelworks.operators import quality
+    from panelworks.sources.tables import read_panel
+    panel = read_panel(spark, sf001)
+    rules = lambda raw: {r.rule: r.message for r in quality.integrity_warnings(raw).collect()}
+    text = rules(panel.withColumn("geo_id2", panel["geo_id2"].cast("string")))
+    assert text == rules(panel) | {"code_type": "GEO id2 is not integer dtype"}
