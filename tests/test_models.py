@@ -253,3 +253,15 @@ def test_lowess_edge_rules():
     assert TR.lowess_latest_value([2022, 2023], [0.1, 0.2]) == 0.2
     assert TR.lowess_latest_value([2021, 2022, 2023], [0.1, 0.2, None]) is None
     assert TR.lowess_latest_value([2023], [None]) is None
+
+
+def test_restarts_are_fitted_by_tasks(spark, monkeypatch):
+    x = np.random.default_rng(2).normal(size=(60, 8))
+    z = spark.createDataFrame([("1", x[0].tolist())], "fips string, z array<double>")
+    expected = [CL.local_lloyd(x, CL._kmeanspp(x, k, np.random.default_rng([7, k, r])))[0] for k in (2, 4) for r in range(3)]
+    found = CL.sampled_starts(z, x, (2, 4), 3, 7)
+    assert len(found) == 6 and all(np.allclose(a, b) for a, b in zip(found, expected))
+
+
+def test_cluster_features_are_spread_over_tasks(spark, sf001):
+    assert Q._matrix(spark, sf001).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
