@@ -255,6 +255,19 @@ def test_lowess_edge_rules():
     assert TR.lowess_latest_value([2023], [None]) is None
 
 
+def test_many_series_are_smoothed_together(monkeypatch):
+    """One fit serves all series that have values for the same years."""
+    rng, fits, fit = np.random.default_rng(4), [], TR.smoothed_series
+    series = [([2018, 2019, 2021, 2022, 2023][-n:], rng.random(n)) for n in rng.integers(1, 6, 400)]
+    for _, values in series[::3]:
+        values[rng.integers(len(values))] = np.nan
+    monkeypatch.setattr(TR, "smoothed_series", lambda *args: fits.append(args) or fit(*args))
+    found = TR.lowess_latest_udf.func(*(pd.Series(list(part)) for part in zip(*series)))
+    expected = [TR.lowess_latest_value(years, values) for years, values in series]
+    np.testing.assert_allclose(found.astype(float), np.array(expected, dtype=float), atol=1e-9)
+    assert len(fits) < 32
+
+
 def test_restarts_are_fitted_by_tasks(spark, monkeypatch):
     x = np.random.default_rng(2).normal(size=(60, 8))
     z = spark.createDataFrame([("1", x[0].tolist())], "fips string, z array<double>")
