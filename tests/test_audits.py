@@ -3,6 +3,7 @@
 import datetime as dt
 
 from panelworks.operators import audit_history as AH
+from panelworks.operators import external as X
 from panelworks.plans import queries as Q
 
 UTC = dt.timezone.utc
@@ -63,3 +64,13 @@ def test_history_grows_by_the_run_alone(spark, sf001, tmp_path):
     assert spark.read.parquet(out).count() == 2 * sum(r[1] == max(r[1] for r in first) for r in first)
     later = Q.join_audit_history(spark, sf001, at + dt.timedelta(days=1), out)
     assert later.count() == len(first) + spark.read.parquet(out).count() // 3
+
+
+def test_more_keys_make_more_tasks(spark, sf001, monkeypatch):
+    expected = {tuple(r) for r in Q.join_audit(spark, sf001).collect()}
+    tasks, frame = [], type(spark.range(1))
+    repartition = frame.repartition
+    monkeypatch.setattr(X, "KEYS", 50)
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *by: tasks.append(n) or repartition(df, n, *by))
+    assert {tuple(r) for r in Q.join_audit(spark, sf001).collect()} == expected
+    assert max(tasks) > spark.sparkContext.defaultParallelism
